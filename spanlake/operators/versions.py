@@ -38,8 +38,9 @@ def version_order(
 ) -> list[Column]:
     """Ranking of versions, best first: latest valid time, then larger id, then all columns.
 
-    The trailing columns only break exact ties between different rows, which keeps the choice
-    deterministic so that every reader of the current state sees the same rows.
+    The trailing columns (each descending, NULL last) only break exact ties between different
+    rows: the choice is deterministic, so every reader of the current state sees the same rows,
+    and it equals ``max(struct(...))`` of the same fields, which the streaming state uses.
     """
     id_type = df.schema[id_col].dataType
     order = [version_time(time_col).desc_nulls_last()]
@@ -47,7 +48,7 @@ def version_order(
         # Text ids rank by their number ('10' above '9'), then by the text itself.
         order.append(F.col(id_col).try_cast("decimal(38,0)").desc_nulls_last())
     order.append(F.col(id_col).desc_nulls_last())
-    order += [F.col(c).asc_nulls_first() for c in df.columns if c != id_col]
+    order += [F.col(c).desc_nulls_last() for c in df.columns if c != id_col]
     return order
 
 

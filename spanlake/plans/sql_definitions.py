@@ -20,10 +20,10 @@ WITH v AS (
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY so_so_bhxh
-    ORDER BY _ts DESC NULLS LAST, id DESC, nld_id ASC NULLS FIRST, so_so_bhxh ASC NULLS FIRST,
-             created_at ASC NULLS FIRST, thang_bd ASC NULLS FIRST, thang_kt ASC NULLS FIRST,
-             tt_tg_bhxh ASC NULLS FIRST, ma_cd ASC NULLS FIRST, dd_ma_don_vi ASC NULLS FIRST,
-             dd_ty_le_no_bhxh ASC NULLS FIRST, nghi_viec ASC NULLS FIRST, raw_response ASC NULLS FIRST
+    ORDER BY _ts DESC NULLS LAST, id DESC, nld_id DESC NULLS LAST, so_so_bhxh DESC NULLS LAST,
+             created_at DESC NULLS LAST, thang_bd DESC NULLS LAST, thang_kt DESC NULLS LAST,
+             tt_tg_bhxh DESC NULLS LAST, ma_cd DESC NULLS LAST, dd_ma_don_vi DESC NULLS LAST,
+             dd_ty_le_no_bhxh DESC NULLS LAST, nghi_viec DESC NULLS LAST, raw_response DESC NULLS LAST
   ) AS _rn
   FROM v
 ),
