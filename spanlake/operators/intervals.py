@@ -83,13 +83,16 @@ def month_interval_join(spine: DataFrame, df: DataFrame, keep: Sequence[str], st
     return joined.select(S.REPORT_MONTH, *keep)
 
 
-def islands(df: DataFrame, keys: Sequence[str], lo: str = LO, hi: str = HI) -> DataFrame:
+def islands(df: DataFrame, keys: Sequence[str], lo: str = LO, hi: str = HI, *, distinct: bool = True) -> DataFrame:
     """Merges each key's intervals that overlap or touch into maximal islands.
 
     Returns ``keys``, ``_lo`` and ``_hi`` per island. Islands of one key never overlap or touch.
-    Rows are first reduced to distinct ``(keys, lo, hi)``, which bounds every key's window.
+    Rows are first reduced to distinct ``(keys, lo, hi)``, which bounds every key's window
+    (pass ``distinct=False`` when the input is distinct already).
     """
-    spans = df.where(F.col(lo) <= F.col(hi)).select(*keys, F.col(lo).alias(LO), F.col(hi).alias(HI)).distinct()
+    spans = df.where(F.col(lo) <= F.col(hi)).select(*keys, F.col(lo).alias(LO), F.col(hi).alias(HI))
+    if distinct:
+        spans = spans.distinct()
     w = Window.partitionBy(*keys).orderBy(LO, HI)
     prev_end = F.max(HI).over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = spans.withColumn("_new", F.when(prev_end.isNull() | (F.col(LO) > prev_end + 1), 1).otherwise(0))
@@ -129,47 +132,71 @@ def coverage_sweep(
     * ``pos_sum``/``pos_cnt``: sum and count of positive amounts;
     * ``people``/``units``: distinct non-NULL persons/units;
     * ``zero_people``: distinct non-NULL persons with a covering row of amount exactly 0.
+
+    Plan: ``cov`` is read once. Each row is tagged with the kinds it feeds (``rows`` for the
+    additive measures, and one tag per distinct measure with its key), then one aggregate on
+    ``(by, kind, key, lo, hi)`` combines rows map-side: additive sums keep their multiplicity,
+    distinct kinds become distinct spans. Spans then go through one island window partitioned
+    by ``(by, kind, key)``; additive groups turn into deltas directly.
     """
     by = list(by)
-    zero = F.lit(0).cast("bigint")
     dec_zero = F.lit(0).cast(S.AMOUNT_TYPE)
     additive = [m for m in ADDITIVE if m in measures or m == "rows"]
-    all_cols = additive + [m for m in DISTINCT if m in measures]
+    distinct = [m for m in DISTINCT if m in measures]
+    all_cols = additive + distinct
+
+    amt = F.col(amount)
+    tags = [F.struct(
+        F.lit("rows").alias("kind"), F.lit(None).cast("string").alias("key"),
+        F.coalesce(amt, dec_zero).alias("total"),
+        F.when(amt > 0, amt).otherwise(dec_zero).alias("pos_sum"),
+        F.when(amt > 0, 1).otherwise(0).cast("bigint").alias("pos_cnt"),
+    )]
+    conds = {
+        "people": (person, F.col(person).isNotNull()),
+        "units": (unit, F.col(unit).isNotNull()),
+        "zero_people": (person, F.col(person).isNotNull() & (amt == 0)),
+    }
+    for name in distinct:
+        key, cond = conds[name]
+        tags.append(F.when(cond, F.struct(
+            F.lit(name).alias("kind"), F.col(key).cast("string").alias("key"),
+            dec_zero.alias("total"), dec_zero.alias("pos_sum"), F.lit(0).cast("bigint").alias("pos_cnt"),
+        )))
+    tagged = cov.where(F.col(LO) <= F.col(HI)).select(*by, LO, HI, F.explode(F.array(*tags)).alias("_t"))
+    tagged = tagged.where(F.col("_t").isNotNull()).select(*by, "_t.*", LO, HI)
+    grouped = tagged.groupBy(*by, "kind", "key", LO, HI).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").alias("total"),
+        F.sum("pos_sum").alias("pos_sum"), F.sum("pos_cnt").alias("pos_cnt"),
+    )
 
     def pad(present: dict[str, tuple[Column, Column]]) -> dict[str, tuple[Column, Column]]:
+        zero = F.lit(0).cast("bigint")
         out = {}
         for name in all_cols:
             if name in present:
                 out[name] = present[name]
             elif name in ("total", "pos_sum"):
-                out[name] = (dec_zero, dec_zero)
+                out[name] = (dec_zero.cast("decimal(28,2)"), dec_zero.cast("decimal(28,2)"))
             else:
                 out[name] = (zero, zero)
         return out
 
-    amt = F.coalesce(F.col(amount), dec_zero)
-    pos = F.when(F.col(amount) > 0, F.col(amount)).otherwise(dec_zero)
-    pos_n = F.when(F.col(amount) > 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    rows = grouped.where(F.col("kind") == "rows")
     row_deltas = {
-        "rows": (F.lit(1).cast("bigint"), F.lit(-1).cast("bigint")),
-        "total": (amt, -amt),
-        "pos_sum": (pos, -pos),
-        "pos_cnt": (pos_n, -pos_n),
-    }
-    parts = [_events(cov, by, pad({k: v for k, v in row_deltas.items() if k in additive}))]
-    one = (F.lit(1).cast("bigint"), F.lit(-1).cast("bigint"))
-    island_specs = {
-        "people": (person, F.col(person).isNotNull()),
-        "units": (unit, F.col(unit).isNotNull()),
-        "zero_people": (person, F.col(person).isNotNull() & (F.col(amount) == 0)),
+        "rows": (F.col("n"), -F.col("n")),
+        "total": (F.col("total"), -F.col("total")),
+        "pos_sum": (F.col("pos_sum"), -F.col("pos_sum")),
+        "pos_cnt": (F.col("pos_cnt"), -F.col("pos_cnt")),
     }
-    for name in DISTINCT:
-        if name not in measures:
-            continue
-        key, cond = island_specs[name]
-        keys = by + [key] if key not in by else by
-        isl = islands(cov.where(cond), keys)
-        parts.append(_events(isl, by, pad({name: one})))
+    parts = [_events(rows, by, pad({k: v for k, v in row_deltas.items() if k in additive}))]
+    if distinct:
+        spans = grouped.where(F.col("kind") != "rows")
+        isl = islands(spans, by + ["kind", "key"], distinct=False)
+        one = F.lit(1).cast("bigint")
+        kind_deltas = {name: (F.when(F.col("kind") == name, one).otherwise(0).cast("bigint"),
+                              F.when(F.col("kind") == name, -one).otherwise(0).cast("bigint")) for name in distinct}
+        parts.append(_events(isl, by, pad(kind_deltas)))
 
     events = parts[0]
     for p in parts[1:]:

@@ -29,12 +29,18 @@ FLAG_COLUMNS = ["_valid_TU_THANG", "_valid_DEN_THANG", "_valid_period_range", "_
 RAW_COLUMNS = ["_raw_tu_thang", "_raw_den_thang", "_raw_muc_luong"]
 
 
+# Wide payload columns: versions are tie-broken on their MD5, so the ranking shuffle carries
+# 32 characters instead of the payload (up to 20,000 characters).
+WIDE_COLUMNS = ("raw_response",)
+
+
 def version_order(
     df: DataFrame,
     *,
     time_col: str = S.VERSION_TIME,
     id_col: str = S.ID,
     numeric_id: bool = True,
+    wide: tuple[str, ...] = WIDE_COLUMNS,
 ) -> list[Column]:
     """Ranking of versions, best first: latest valid time, then larger id, then all columns.
 
@@ -48,7 +54,9 @@ def version_order(
         # Text ids rank by their number ('10' above '9'), then by the text itself.
         order.append(F.col(id_col).try_cast("decimal(38,0)").desc_nulls_last())
     order.append(F.col(id_col).desc_nulls_last())
-    order += [F.col(c).desc_nulls_last() for c in df.columns if c != id_col]
+    order += [
+        (F.md5(F.col(c)) if c in wide else F.col(c)).desc_nulls_last() for c in df.columns if c != id_col
+    ]
     return order
 
 

@@ -23,7 +23,7 @@ ranked AS (
     ORDER BY _ts DESC NULLS LAST, id DESC, nld_id DESC NULLS LAST, so_so_bhxh DESC NULLS LAST,
              created_at DESC NULLS LAST, thang_bd DESC NULLS LAST, thang_kt DESC NULLS LAST,
              tt_tg_bhxh DESC NULLS LAST, ma_cd DESC NULLS LAST, dd_ma_don_vi DESC NULLS LAST,
-             dd_ty_le_no_bhxh DESC NULLS LAST, nghi_viec DESC NULLS LAST, raw_response DESC NULLS LAST
+             dd_ty_le_no_bhxh DESC NULLS LAST, nghi_viec DESC NULLS LAST, md5(raw_response) DESC NULLS LAST
   ) AS _rn
   FROM v
 ),

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanlake import schema as S
 from spanlake.functions.times import version_time
+from spanlake.operators.versions import WIDE_COLUMNS
 from spanlake.session import join_path
 
 
@@ -24,7 +25,7 @@ def version_rank_struct(columns: list[str], *, id_col: str = S.ID, time_col: str
     rest = [c for c in columns if c != id_col]
     return F.struct(
         t.isNotNull().alias("_has_time"), t.alias("_time"), F.col(id_col).alias("_id"),
-        *[F.col(c).alias(f"_o_{c}") for c in rest],
+        *[(F.md5(F.col(c)) if c in WIDE_COLUMNS else F.col(c)).alias(f"_o_{c}") for c in rest],
         *[F.col(c).alias(c) for c in columns],
     )
 
