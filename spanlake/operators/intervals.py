@@ -113,38 +113,24 @@ ADDITIVE = ("rows", "total", "pos_sum", "pos_cnt")
 DISTINCT = ("people", "units", "zero_people")
 
 
-def coverage_sweep(
+def tagged_spans(
     cov: DataFrame,
-    by: Sequence[str] = (),
-    measures: Sequence[str] = ADDITIVE + DISTINCT,
+    by: Sequence[str],
+    distinct: Sequence[str],
     *,
     person: str = "person",
     unit: str = "unit",
     amount: str = "amount",
 ) -> DataFrame:
-    """Measures of the rows covering each month, per ``by`` group, without expanding rows.
-
-    ``cov`` holds one row per covering row with ``_lo``/``_hi`` month indexes, ``person``,
-    ``unit`` and ``amount``. Output: ``by`` columns, ``_m`` (month index) and the requested
-    measures, one row per group and month covered by at least one row:
+    """Coverage rows combined per ``(by, kind, key, _lo, _hi)``, reading ``cov`` once.
 
-    * ``rows``: covering rows; ``total``: sum of amounts (NULL as 0);
-    * ``pos_sum``/``pos_cnt``: sum and count of positive amounts;
-    * ``people``/``units``: distinct non-NULL persons/units;
-    * ``zero_people``: distinct non-NULL persons with a covering row of amount exactly 0.
-
-    Plan: ``cov`` is read once. Each row is tagged with the kinds it feeds (``rows`` for the
-    additive measures, and one tag per distinct measure with its key), then one aggregate on
-    ``(by, kind, key, lo, hi)`` combines rows map-side: additive sums keep their multiplicity,
-    distinct kinds become distinct spans. Spans then go through one island window partitioned
-    by ``(by, kind, key)``; additive groups turn into deltas directly.
+    Kind ``rows`` (key NULL) keeps the multiplicity ``n`` and the sums ``total``, ``pos_sum``,
+    ``pos_cnt`` of the rows with that month range; each distinct kind (``people``, ``units``,
+    ``zero_people``) keeps one row per distinct span of its key. The aggregate combines rows
+    map-side, so hot keys and hot ranges leave each task as one row per distinct group.
     """
     by = list(by)
     dec_zero = F.lit(0).cast(S.AMOUNT_TYPE)
-    additive = [m for m in ADDITIVE if m in measures or m == "rows"]
-    distinct = [m for m in DISTINCT if m in measures]
-    all_cols = additive + distinct
-
     amt = F.col(amount)
     tags = [F.struct(
         F.lit("rows").alias("kind"), F.lit(None).cast("string").alias("key"),
@@ -165,11 +151,46 @@ def coverage_sweep(
         )))
     tagged = cov.where(F.col(LO) <= F.col(HI)).select(*by, LO, HI, F.explode(F.array(*tags)).alias("_t"))
     tagged = tagged.where(F.col("_t").isNotNull()).select(*by, "_t.*", LO, HI)
-    grouped = tagged.groupBy(*by, "kind", "key", LO, HI).agg(
+    return tagged.groupBy(*by, "kind", "key", LO, HI).agg(
         F.count(F.lit(1)).alias("n"), F.sum("total").alias("total"),
         F.sum("pos_sum").alias("pos_sum"), F.sum("pos_cnt").alias("pos_cnt"),
     )
 
+
+def coverage_sweep(
+    cov: DataFrame,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = ADDITIVE + DISTINCT,
+    *,
+    person: str = "person",
+    unit: str = "unit",
+    amount: str = "amount",
+) -> DataFrame:
+    """Measures of the rows covering each month, per ``by`` group, without expanding rows.
+
+    ``cov`` holds one row per covering row with ``_lo``/``_hi`` month indexes, ``person``,
+    ``unit`` and ``amount``. Output: ``by`` columns, ``_m`` (month index) and the requested
+    measures, one row per group and month covered by at least one row:
+
+    * ``rows``: covering rows; ``total``: sum of amounts (NULL as 0);
+    * ``pos_sum``/``pos_cnt``: sum and count of positive amounts;
+    * ``people``/``units``: distinct non-NULL persons/units;
+    * ``zero_people``: distinct non-NULL persons with a covering row of amount exactly 0.
+
+    Plan: ``cov`` is read once. Each row is tagged with the kinds it feeds (``rows`` for the
+    additive measures, and one tag per distinct measure with its key), then one aggregate on
+    ``(by, kind, key, lo, hi)`` combines rows map-side: additive sums keep their multiplicity,
+    distinct kinds become distinct spans. Spans then go through one island window partitioned
+    by ``(by, kind, key)``; additive groups turn into deltas directly.
+    """
+    by = list(by)
+    dec_zero = F.lit(0).cast(S.AMOUNT_TYPE)
+    additive = [m for m in ADDITIVE if m in measures or m == "rows"]
+    distinct = [m for m in DISTINCT if m in measures]
+    all_cols = additive + distinct
+
+    grouped = tagged_spans(cov, by, distinct, person=person, unit=unit, amount=amount)
+
     def pad(present: dict[str, tuple[Column, Column]]) -> dict[str, tuple[Column, Column]]:
         zero = F.lit(0).cast("bigint")
         out = {}

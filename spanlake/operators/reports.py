@@ -21,6 +21,7 @@ from spanlake.operators.intervals import (
     MONTH,
     coverage_sweep,
     islands,
+    tagged_spans,
     mean_half_up,
 )
 
@@ -108,19 +109,31 @@ def yearly_report(cov: DataFrame) -> DataFrame:
 
     Distinct counts are over the whole year (a person present in several months counts once);
     the total and mean are over row-months (a 12-month row adds its amount 12 times).
+
+    Plan: coverage is read once into tagged spans. Row sums are spread over the years their
+    month range touches, weighted by the months inside each year; distinct kinds become month
+    islands, widened to years and merged again, then counted with a sweep over years.
     """
-    monthly = coverage_sweep(cov, measures=["total", "pos_sum", "pos_cnt"])
-    sums = monthly.groupBy(F.floor(F.col(MONTH) / 12).alias(YEAR)).agg(
-        F.sum("total").alias("total"), F.sum("pos_sum").alias("pos_sum"), F.sum("pos_cnt").alias("pos_cnt")
-    )
-    people = _year_counts(_yearly_distinct(cov, "person", F.col("person").isNotNull()), [], "people")
-    units = _year_counts(_yearly_distinct(cov, "unit", F.col("unit").isNotNull()), [], "units")
-    zero = _year_counts(
-        _yearly_distinct(cov, "person", F.col("person").isNotNull() & (F.col("amount") == 0)), [], "zero_people"
+    distinct = ["people", "units", "zero_people"]
+    grouped = tagged_spans(cov, [], distinct)
+    rows = grouped.where(F.col("kind") == "rows")
+    years = rows.select("*", F.explode(F.sequence(F.floor(F.col(LO) / 12), F.floor(F.col(HI) / 12))).alias(YEAR))
+    inside = (F.least(F.col(HI), F.col(YEAR) * 12 + 11) - F.greatest(F.col(LO), F.col(YEAR) * 12) + 1).cast("bigint")
+    sums = years.groupBy(YEAR).agg(
+        F.sum(F.col("total") * inside).alias("total"),
+        F.sum(F.col("pos_sum") * inside).alias("pos_sum"),
+        F.sum(F.col("pos_cnt") * inside).alias("pos_cnt"),
     )
-    # All four inputs hold at most one row per year, so these joins are tiny.
-    out = sums.join(people, YEAR, "left").join(units, YEAR, "left").join(zero, YEAR, "left")
-    out = out.fillna(0, subset=["people", "units", "zero_people"])
+    spans = grouped.where(F.col("kind") != "rows")
+    month_isl = islands(spans, ["kind", "key"], distinct=False)
+    year_spans = month_isl.select("kind", "key", F.floor(F.col(LO) / 12).alias("_ylo"), F.floor(F.col(HI) / 12).alias("_yhi"))
+    year_isl = islands(year_spans, ["kind", "key"], lo="_ylo", hi="_yhi", distinct=False)
+    counts = _year_counts(year_isl, ["kind"], "n")
+    wide = counts.groupBy(YEAR).agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(k) for k in distinct
+    ])
+    # Both sides hold at most one row per year, so this join is tiny.
+    out = sums.join(wide, YEAR, "left").fillna(0, subset=distinct)
     return out.select(
         F.format_string("%04d", F.col(YEAR).cast("int")).alias(S.REPORT_YEAR),
         F.col("people").alias("SO_NGUOI_THAM_GIA"),
@@ -207,23 +220,25 @@ def unit_turnover(cov: DataFrame) -> DataFrame:
     return agg.select(month_label(MONTH).alias(S.REPORT_MONTH), F.col("unit").alias(S.UNIT), "joiners", "leavers")
 
 
-def approx_monthly_report(cov: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """:func:`monthly_report` with HyperLogLog++ distinct counts, for very large inputs.
+def approx_monthly_report(cov: DataFrame, lg_k: int = 14) -> DataFrame:
+    """:func:`monthly_report` with HyperLogLog distinct counts, for very large inputs.
 
-    Rows are expanded into months but never shuffled as such: every measure aggregates
-    map-side into at most one small state per month, so the shuffle is months x tasks.
-    Totals and means stay exact.
+    Rows are expanded into months but never shuffled as such: each distinct count is a
+    DataSketches HLL sketch (``hll_sketch_agg``, ``2**lg_k`` buckets, about 0.8 % relative
+    error at the default) kept per month on the map side and merged after a shuffle of months
+    x tasks sketches. Sketches stay sparse while cardinalities are small. Totals and means
+    stay exact.
     """
     months = cov.where(F.col(LO) <= F.col(HI)).select(
         "person", "unit", "amount", F.explode(F.sequence(LO, HI)).alias(MONTH)
     )
     agg = months.groupBy(MONTH).agg(
-        F.approx_count_distinct("person", rsd).alias("people"),
-        F.approx_count_distinct("unit", rsd).alias("units"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("person", lg_k)).alias("people"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("unit", lg_k)).alias("units"),
         F.coalesce(F.sum("amount"), F.lit(0)).alias("total"),
         F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("pos_sum"),
         F.count(F.when(F.col("amount") > 0, F.lit(1))).alias("pos_cnt"),
-        F.approx_count_distinct(F.when(F.col("amount") == 0, F.col("person")), rsd).alias("zero_people"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("amount") == 0, F.col("person")), lg_k)).alias("zero_people"),
     ).withColumn(S.REPORT_MONTH, month_label(MONTH))
     return agg.select(*_report_columns(agg, S.REPORT_MONTH)).orderBy(S.REPORT_MONTH)
 

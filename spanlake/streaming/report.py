@@ -3,9 +3,10 @@
 Each micro-batch of a source table is stored under ``store/<table>/extract=<name>/batch=<id>``
 (replaced if the batch is replayed, so a restart never stores a row twice). After storing, the
 report is recomputed from the store, with later-extract rows that repeat a first-extract row
-dropped, and only months whose measures changed are rewritten: the report table is split into
-one folder per month and written with dynamic partition overwrite. A month that stops being
-covered gets a row with ``_covered = false``, which readers skip.
+dropped, and only the months whose measures changed are rewritten: the report table is split into
+one folder per year, and dynamic partition overwrite replaces exactly the years holding a changed
+month (a month that is no longer covered simply disappears from its rewritten year). A year left
+with no covered month keeps one ``_covered = false`` row, which readers skip.
 """
 
 from __future__ import annotations
@@ -65,45 +66,50 @@ class LiveReport:
         return writer.start()
 
     def refresh(self, columns_by_table: dict[str, list[str]] | None = None) -> int:
-        """Recomputes the report and rewrites the months that changed; returns their number."""
+        """Recomputes the report and rewrites the years of changed months; returns the months."""
         versions = self._stored("versions", self._columns("versions", columns_by_table))
         periods = self._stored("periods", self._columns("periods", columns_by_table))
         if versions is None or periods is None:
             return 0
         st = refine(versions, periods, self.settings)
         new = monthly_report(coverage(st.periods, st.masters)).withColumn("_covered", F.lit(True))
-        if P.path_exists(self.spark, self.report_path):
-            old = self.spark.read.parquet(self.report_path)
-            cond = F.col("THANG_ID") == F.col("_o_month")
-            o = old.select(F.col("THANG_ID").alias("_o_month"), *[F.col(c).alias(f"_o_{c}") for c in MEASURES],
-                           F.col("_covered").alias("_o_covered"))
-            joined = new.join(o, cond, "full_outer")
-            same = F.coalesce(F.col("_o_covered"), F.lit(False)) & F.col("_covered").isNotNull()
-            for c in MEASURES:
-                same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-            changed = joined.where(~same).select(
-                F.coalesce("THANG_ID", "_o_month").alias("THANG_ID"),
-                *[F.col(c) for c in MEASURES],
-                F.coalesce(F.col("_covered"), F.lit(False)).alias("_covered"),
-            )
-        else:
-            changed = new
-        changed = changed.cache()
+        new = new.withColumn(S.REPORT_YEAR, F.substring("THANG_ID", 1, 4)).cache()
         try:
-            n = changed.count()
-            if n:
-                P.overwrite_partitions(changed.select("THANG_ID", *MEASURES, "_covered"), self.report_path, ["THANG_ID"])
+            if P.path_exists(self.spark, self.report_path):
+                old = self.read(include_year=True)
+                o = old.select(F.col("THANG_ID").alias("_o_month"), *[F.col(c).alias(f"_o_{c}") for c in MEASURES])
+                joined = new.join(o, F.col("THANG_ID") == F.col("_o_month"), "full_outer")
+                same = F.col("THANG_ID").isNotNull() & F.col("_o_month").isNotNull()
+                for c in MEASURES:
+                    same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+                changed = joined.where(~same).select(F.coalesce("THANG_ID", "_o_month").alias("_month"))
+            else:
+                changed = new.select(F.col("THANG_ID").alias("_month"))
+            # At most one row per calendar month: small enough to bring to the driver.
+            months = [r["_month"] for r in changed.collect()]
+            if months:
+                years = sorted({m[:4] for m in months})
+                rows = new.where(F.col(S.REPORT_YEAR).isin(years)).select("THANG_ID", *MEASURES, "_covered", S.REPORT_YEAR)
+                present = {r[S.REPORT_YEAR] for r in rows.select(S.REPORT_YEAR).distinct().collect()}
+                empty = [y for y in years if y not in present]
+                if empty:
+                    marker = self.spark.createDataFrame(
+                        [(None, *([None] * len(MEASURES)), False, y) for y in empty], rows.schema
+                    )
+                    rows = rows.unionByName(marker)
+                P.overwrite_partitions(rows, self.report_path, [S.REPORT_YEAR])
         finally:
-            changed.unpersist()
-        return n
+            new.unpersist()
+        return len(months)
 
     def _columns(self, table: str, given: dict[str, list[str]] | None) -> list[str]:
         if given and table in given:
             return given[table]
         return S.VERSION_COLUMNS if table == "versions" else S.PERIOD_COLUMNS
 
-    def read(self) -> DataFrame:
-        """The current report: covered months only, with the month read back as text."""
+    def read(self, include_year: bool = False) -> DataFrame:
+        """The current report: covered months only, ordered by month."""
         df = self.spark.read.option("basePath", self.report_path).parquet(self.report_path)
-        df = df.withColumn("THANG_ID", F.lpad(F.col("THANG_ID").cast("string"), 6, "0"))
-        return df.where("_covered").select("THANG_ID", *MEASURES).orderBy("THANG_ID")
+        df = df.where("_covered").withColumn(S.REPORT_YEAR, F.lpad(F.col(S.REPORT_YEAR).cast("string"), 4, "0"))
+        cols = ["THANG_ID", *MEASURES] + ([S.REPORT_YEAR] if include_year else [])
+        return df.select(*cols).orderBy("THANG_ID")
