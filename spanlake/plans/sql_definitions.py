@@ -173,3 +173,269 @@ ORPHAN_PERIODS = """
 SELECT id, master_id, nld_id FROM insured_periods p
 WHERE NOT EXISTS (SELECT 1 FROM insured_versions v WHERE v.id = p.master_id)
 """
+
+# Cleaning and flags, one row per raw period -------------------------------------------------
+
+CLEANED_MONTHS = _STATE + "SELECT id, master_id, _c1 AS tu_thang, _c2 AS den_thang FROM p2"
+
+MONTH_FLAGS = _STATE + "SELECT id, _c1 AS tu_thang, _c2 AS den_thang, _valid_TU_THANG, _valid_DEN_THANG FROM p2"
+
+PERIOD_ORDER_FLAGS = _STATE + "SELECT id, _c1 AS tu_thang, _c2 AS den_thang, _valid_period_range FROM p2"
+
+AMOUNTS = _STATE + "SELECT id, _raw_muc_luong AS muc_luong_raw, _amt AS muc_luong FROM p2"
+
+AMOUNT_FLAGS = _STATE + "SELECT id, _raw_muc_luong AS muc_luong_raw, _valid_MUC_LUONG FROM p2"
+
+# Linking to current versions ----------------------------------------------------------------
+
+OWNER_MATCHES = _STATE + "SELECT id, master_id, nld_id, _owner_ok AS owner_matches FROM p2 WHERE _is_current"
+
+PERIODS_WITH_CURRENT_PARENT = _STATE + """
+SELECT p.id, p.master_id, p.nld_id, c.id AS current_master_id, c.nld_id AS current_nld_id
+FROM insured_periods p LEFT JOIN cur_pairs c ON p.master_id = c.id
+"""
+
+CURRENT_PERIODS = _STATE + """
+SELECT * FROM insured_periods p WHERE EXISTS (SELECT 1 FROM cur_ids c WHERE c.id = p.master_id)
+"""
+
+CURRENT_LINK_KEYS = _STATE + "SELECT id, nld_id FROM cur_pairs"
+
+VALID_SPLIT = _STATE + """
+SELECT id, master_id, coalesce(_valid_TU_THANG AND _valid_DEN_THANG AND _valid_period_range
+                               AND _valid_MUC_LUONG, false) AS is_valid
+FROM p2 WHERE _is_current AND _owner_ok
+"""
+
+QUARANTINE_BY_REASON = _STATE + """
+SELECT id, master_id, _quarantine_reason FROM classified WHERE _quarantine_reason IS NOT NULL
+"""
+
+PERIODS_WITH_PERSON = _STATE + """
+SELECT s.id, s.master_id, m.so_so_bhxh, s.tu_thang, s.den_thang, s.ma_don_vi, s.muc_luong
+FROM silver s JOIN cur m ON s.master_id = m.id
+"""
+
+REPORTING_VIEW = _STATE + """
+SELECT s.id, s.master_id, m.so_so_bhxh, m.nld_id AS worker_id, m.created_at AS version_created_at,
+       s.tu_thang, s.den_thang, s.ma_don_vi, s.muc_luong
+FROM silver s JOIN cur m ON s.master_id = m.id
+"""
+
+LAYER_LABELS = _STATE + """
+SELECT 'silver_masters' AS table_name, id, 'SILVER' AS layer FROM cur
+UNION ALL SELECT 'silver_periods', id, 'SILVER' FROM silver
+UNION ALL SELECT 'quarantine', id, 'QUARANTINE' FROM classified WHERE _quarantine_reason IS NOT NULL
+"""
+
+# Report measures, spine and month pairs ---------------------------------------------------
+
+_MONTHLY = MONTHLY_PARTICIPATION.replace("ORDER BY THANG_ID", "")
+
+MONTHLY_PEOPLE = f"SELECT THANG_ID, SO_NGUOI_THAM_GIA AS people FROM ({_MONTHLY})"
+MONTHLY_UNITS = f"SELECT THANG_ID, SO_DON_VI AS units FROM ({_MONTHLY})"
+MONTHLY_TOTAL = f"SELECT THANG_ID, TONG_QUY_LUONG AS total FROM ({_MONTHLY})"
+MONTHLY_MEAN = f"SELECT THANG_ID, LUONG_BINH_QUAN AS mean_amount FROM ({_MONTHLY})"
+MONTHLY_ZERO_PEOPLE = f"SELECT THANG_ID, SO_NGUOI_LUONG_0 AS zero_people FROM ({_MONTHLY})"
+FIRST_REPORT_MONTHS = f"SELECT * FROM ({_MONTHLY}) ORDER BY THANG_ID LIMIT 20"
+
+FIRST_AND_LAST_MONTH = _STATE + "SELECT min(tu_thang) AS first_month, max(den_thang) AS last_month FROM silver"
+
+PERIOD_MONTHS = _STATE + """
+SELECT id, printf('%04d%02d', mi // 12, mi % 12 + 1) AS THANG_ID, CAST(mi AS INTEGER) AS month_index
+FROM (SELECT id, unnest(generate_series(
+        CAST(tu_thang[1:4] AS INTEGER) * 12 + CAST(tu_thang[5:6] AS INTEGER) - 1,
+        CAST(den_thang[1:4] AS INTEGER) * 12 + CAST(den_thang[5:6] AS INTEGER) - 1)) AS mi FROM silver)
+"""
+
+MONTHS_WITH_PERIODS = _STATE + """
+SELECT printf('%04d%02d', mi // 12, mi % 12 + 1) AS THANG_ID, id, master_id, ma_don_vi, muc_luong
+FROM (SELECT s.*, unnest(generate_series(
+        CAST(tu_thang[1:4] AS INTEGER) * 12 + CAST(tu_thang[5:6] AS INTEGER) - 1,
+        CAST(den_thang[1:4] AS INTEGER) * 12 + CAST(den_thang[5:6] AS INTEGER) - 1)) AS mi FROM silver s)
+"""
+
+# Spans per person and per unit -------------------------------------------------------------
+
+_PERSON_MONTHS = """
+, pm AS (SELECT DISTINCT person, mi FROM row_months WHERE person IS NOT NULL),
+pg AS (SELECT person, mi, mi - row_number() OVER (PARTITION BY person ORDER BY mi) AS g FROM pm),
+spans AS (SELECT person, min(mi) AS lo, max(mi) AS hi FROM pg GROUP BY person, g)
+"""
+
+PERSON_SPANS = _STATE + _PERSON_MONTHS + """
+SELECT person AS so_so_bhxh, printf('%04d%02d', lo // 12, lo % 12 + 1) AS island_start,
+       printf('%04d%02d', hi // 12, hi % 12 + 1) AS island_end, hi - lo + 1 AS months
+FROM spans
+"""
+
+PERSON_GAPS = _STATE + _PERSON_MONTHS + """
+SELECT so_so_bhxh, printf('%04d%02d', (hi + 1) // 12, (hi + 1) % 12 + 1) AS gap_start,
+       printf('%04d%02d', (nlo - 1) // 12, (nlo - 1) % 12 + 1) AS gap_end, nlo - hi - 1 AS months
+FROM (SELECT person AS so_so_bhxh, hi, lead(lo) OVER (PARTITION BY person ORDER BY lo) AS nlo FROM spans)
+WHERE nlo IS NOT NULL
+"""
+
+UNIT_JOINERS_LEAVERS = _STATE + """
+, um AS (SELECT DISTINCT unit, person, mi FROM row_months WHERE person IS NOT NULL AND unit IS NOT NULL),
+ug AS (SELECT unit, person, mi, mi - row_number() OVER (PARTITION BY unit, person ORDER BY mi) AS g FROM um),
+us AS (SELECT unit, person, min(mi) AS lo, max(mi) AS hi FROM ug GROUP BY unit, person, g),
+ev AS (SELECT unit, lo AS m, 1 AS j, 0 AS l FROM us UNION ALL SELECT unit, hi, 0, 1 FROM us)
+SELECT printf('%04d%02d', m // 12, m % 12 + 1) AS THANG_ID, unit AS ma_don_vi, sum(j) AS joiners, sum(l) AS leavers
+FROM ev GROUP BY m, unit
+"""
+
+TOP_UNITS = _STATE + """
+, yu AS (SELECT mi // 12 AS y, unit, count(DISTINCT person) AS people FROM row_months
+         WHERE person IS NOT NULL AND unit IS NOT NULL GROUP BY mi // 12, unit),
+r AS (SELECT y, unit, people, row_number() OVER (PARTITION BY y ORDER BY people DESC, unit ASC) AS rk FROM yu)
+SELECT printf('%04d', y) AS NAM, CAST(rk AS INTEGER) AS rank, unit AS ma_don_vi, people FROM r WHERE rk <= 5
+"""
+
+# Audits over the raw tables ----------------------------------------------------------------
+
+BROKEN_PERIOD_LINKS = """
+SELECT id, master_id, nld_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM insured_versions v WHERE v.id = p.master_id) THEN 'MISSING_MASTER'
+            ELSE 'NLD_ID_MISMATCH' END AS reason
+FROM insured_periods p
+WHERE NOT EXISTS (SELECT 1 FROM insured_versions v WHERE v.id = p.master_id)
+   OR EXISTS (SELECT 1 FROM insured_versions v WHERE v.id = p.master_id
+              AND v.nld_id IS NOT NULL AND p.nld_id IS NOT NULL AND v.nld_id <> p.nld_id)
+"""
+
+DUPLICATE_RAW_IDS = """
+SELECT 'insured_versions' AS table_name, id, count(*) AS copies,
+       count(DISTINCT (id, nld_id, so_so_bhxh, created_at, thang_bd, thang_kt, tt_tg_bhxh, ma_cd, dd_ma_don_vi,
+                       dd_ty_le_no_bhxh, nghi_viec, raw_response)) AS distinct_rows
+FROM insured_versions GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'insured_periods', id, count(*),
+       count(DISTINCT (id, master_id, nld_id, tu_thang, den_thang, ma_don_vi, ten_don_vi, loai_dt, chuc_danh_cv,
+                       noi_lam_viec, muc_luong, tyle_bhxh, is_bhxh, ghi_chu, created_at))
+FROM insured_periods GROUP BY id HAVING count(*) > 1
+"""
+
+DECLARED_CONSTRAINT_VIOLATIONS = """
+SELECT 'insured_versions' AS table_name, 'primary_key' AS constraint_name,
+       coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM insured_versions GROUP BY id HAVING count(*) > 1)), 0)
+       AS violations
+UNION ALL SELECT 'insured_versions', 'not_null_id', count(*) FILTER (WHERE id IS NULL) FROM insured_versions
+UNION ALL SELECT 'insured_versions', 'not_null_nld_id', count(*) FILTER (WHERE nld_id IS NULL) FROM insured_versions
+UNION ALL SELECT 'insured_versions', 'not_null_created_at', count(*) FILTER (WHERE created_at IS NULL) FROM insured_versions
+UNION ALL SELECT 'insured_versions', 'length_so_so_bhxh', count(*) FILTER (WHERE length(so_so_bhxh) > 50) FROM insured_versions
+UNION ALL SELECT 'insured_periods', 'primary_key',
+       coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM insured_periods GROUP BY id HAVING count(*) > 1)), 0)
+UNION ALL SELECT 'insured_periods', 'not_null_id', count(*) FILTER (WHERE id IS NULL) FROM insured_periods
+UNION ALL SELECT 'insured_periods', 'not_null_nld_id', count(*) FILTER (WHERE nld_id IS NULL) FROM insured_periods
+UNION ALL SELECT 'insured_periods', 'not_null_created_at', count(*) FILTER (WHERE created_at IS NULL) FROM insured_periods
+UNION ALL SELECT 'insured_periods', 'length_ten_don_vi', count(*) FILTER (WHERE length(ten_don_vi) > 500) FROM insured_periods
+UNION ALL SELECT 'insured_periods', 'foreign_key_master', count(*) FROM insured_periods p
+          WHERE NOT EXISTS (SELECT 1 FROM insured_versions v WHERE v.id = p.master_id)
+"""
+
+VERSIONS_PER_PERSON = _STATE + """
+, dv AS (SELECT so_so_bhxh, count(*) AS versions FROM (SELECT DISTINCT * FROM insured_versions) GROUP BY so_so_bhxh),
+ids AS (SELECT DISTINCT so_so_bhxh, id FROM insured_versions),
+pc AS (SELECT i.so_so_bhxh, count(p.id) AS periods FROM ids i LEFT JOIN insured_periods p ON p.master_id = i.id
+       GROUP BY i.so_so_bhxh)
+SELECT dv.so_so_bhxh, dv.versions, pc.periods, c.id AS current_id
+FROM dv JOIN pc ON dv.so_so_bhxh IS NOT DISTINCT FROM pc.so_so_bhxh
+        JOIN cur c ON dv.so_so_bhxh IS NOT DISTINCT FROM c.so_so_bhxh
+"""
+
+HISTORY_NOT_IN_CURRENT = _STATE + """
+, superseded AS (SELECT so_so_bhxh, id FROM ranked WHERE _rn > 1),
+old AS (SELECT DISTINCT s.so_so_bhxh, p._c1 AS tu_thang, p._c2 AS den_thang
+        FROM p2 p JOIN superseded s ON p.master_id = s.id
+        WHERE s.so_so_bhxh IS NOT NULL AND p._valid_TU_THANG AND p._valid_DEN_THANG),
+kept AS (SELECT c.so_so_bhxh, p._c1 AS tu_thang, p._c2 AS den_thang FROM p2 p JOIN cur c ON p.master_id = c.id)
+SELECT * FROM old o WHERE NOT EXISTS (
+  SELECT 1 FROM kept k WHERE k.so_so_bhxh = o.so_so_bhxh AND k.tu_thang = o.tu_thang AND k.den_thang = o.den_thang)
+"""
+
+QUARANTINE_BALANCE = _STATE + """
+, c AS (SELECT coalesce(_quarantine_reason, 'SILVER') AS reason, count(*) AS rows FROM classified GROUP BY 1)
+SELECT reason, rows, (SELECT sum(rows) FROM c) = (SELECT count(*) FROM insured_periods) AS balanced FROM c
+"""
+
+RAW_TABLE_ROWS = """
+SELECT 'insured_versions' AS table_name, count(*) AS rows FROM insured_versions
+UNION ALL SELECT 'insured_periods', count(*) FROM insured_periods
+UNION ALL SELECT 'insured_versions_next', count(*) FROM insured_versions_next
+UNION ALL SELECT 'insured_periods_next', count(*) FROM insured_periods_next
+UNION ALL SELECT 'extract_files', count(*) FROM extract_files
+"""
+
+EXPECTED_ROW_COUNTS = """
+SELECT 'master' AS dataset, CAST(142857 AS BIGINT) AS expected, count(*) AS actual, count(*) = 142857 AS passed
+FROM insured_versions
+UNION ALL SELECT 'detail', CAST(1000000 AS BIGINT), count(*), count(*) = 1000000 FROM insured_periods
+"""
+
+HEADER_COLUMNS = """
+SELECT file_name, CAST(pos AS INTEGER) AS position, column_name, 'string' AS data_type, true AS nullable
+FROM (SELECT file_name, unnest(string_split(content, ',')) AS column_name,
+             unnest(generate_series(1, len(string_split(content, ',')))) AS pos
+      FROM extract_files WHERE row_no = 0)
+"""
+
+# Checks of the current state ------------------------------------------------------------------
+
+SILVER_PERIOD_ORDER = _STATE + "SELECT count(*) AS violations FROM silver WHERE tu_thang > den_thang"
+
+SILVER_ORPHANS = _STATE + """
+SELECT count(*) AS violations FROM silver s WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.id = s.master_id)
+"""
+
+SILVER_OWNER_MISMATCHES = _STATE + """
+SELECT count(*) AS violations FROM silver s
+WHERE EXISTS (SELECT 1 FROM cur c WHERE c.id = s.master_id AND c.nld_id IS DISTINCT FROM s.nld_id)
+"""
+
+ENTITY_KEYS_WITH_SEVERAL_MASTERS = _STATE + """
+SELECT so_so_bhxh, count(*) AS rows FROM cur GROUP BY so_so_bhxh HAVING count(*) > 1
+"""
+
+ANY_REVERSED_PERIOD = _STATE + "SELECT count(*) > 0 AS found FROM silver WHERE tu_thang > den_thang"
+
+# Later extract ------------------------------------------------------------------------------
+
+_UNION_VERSIONS = """
+WITH insured_versions AS (
+  SELECT * FROM insured_versions
+  UNION ALL
+  SELECT * FROM insured_versions_next n WHERE NOT EXISTS (
+    SELECT 1 FROM insured_versions f WHERE f IS NOT DISTINCT FROM n))
+"""
+
+MERGED_CURRENT_VERSIONS = _UNION_VERSIONS + "SELECT * FROM (" + CURRENT_VERSIONS + ")"
+
+RESENT_COUNTS = """
+SELECT 'versions' AS table_name,
+       (SELECT count(*) FROM insured_versions_next n WHERE EXISTS (
+          SELECT 1 FROM insured_versions f WHERE f IS NOT DISTINCT FROM n)) AS resent,
+       (SELECT count(*) FROM insured_versions_next) AS total
+UNION ALL
+SELECT 'periods',
+       (SELECT count(*) FROM insured_periods_next n WHERE EXISTS (
+          SELECT 1 FROM insured_periods f WHERE f IS NOT DISTINCT FROM n)),
+       (SELECT count(*) FROM insured_periods_next)
+"""
+
+_UNION_BOTH = """
+WITH insured_versions AS (
+  SELECT * FROM insured_versions
+  UNION ALL
+  SELECT * FROM insured_versions_next n WHERE NOT EXISTS (
+    SELECT 1 FROM insured_versions f WHERE f IS NOT DISTINCT FROM n)),
+insured_periods AS (
+  SELECT * FROM insured_periods
+  UNION ALL
+  SELECT * FROM insured_periods_next n WHERE NOT EXISTS (
+    SELECT 1 FROM insured_periods f WHERE f IS NOT DISTINCT FROM n))
+"""
+
+MERGED_MONTHLY_PARTICIPATION = _UNION_BOTH + "SELECT * FROM (" + MONTHLY_PARTICIPATION + ")"
+
+RAW_VERSIONS = "SELECT * FROM insured_versions"
