@@ -129,7 +129,7 @@ def checks_as_row(checks: DataFrame) -> DataFrame:
 
 def _state(spark: SparkSession, source_dir: str) -> CurrentState:
     t = SourceTables(spark, source_dir)
-    return refine(t.versions, t.periods, SETTINGS)
+    return refine(t.versions, t.periods, SETTINGS, link_only=True)
 
 
 def silver_period_order(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from spanlake.functions.amounts import amount_is_valid, amount_value
 from spanlake.functions.months import clean_month, month_is_valid, period_in_order
 from spanlake.functions.times import version_time_utc
 from spanlake.operators import versions as V
-from spanlake.plans.state import refine, report_rows
+from spanlake.plans.state import LINK_COLUMNS, refine, report_rows
 from spanlake.session import RunSettings
 from spanlake.sources.tables import SourceTables
 
@@ -64,26 +64,26 @@ def amount_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 def owner_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods of current versions, and whether their worker id matches the version's."""
     t = SourceTables(spark, source_dir)
-    out = V.owner_match(t.periods, V.latest_per_key(t.versions))
+    out = V.owner_match(t.periods, V.latest_per_key(t.versions.select(*LINK_COLUMNS)))
     return out.select("id", "master_id", "nld_id", "owner_matches")
 
 
 def periods_with_current_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every period with the (id, worker id) of its current version, NULL if not current."""
     t = SourceTables(spark, source_dir)
-    out = V.attach_current_parent(t.periods, V.latest_per_key(t.versions))
+    out = V.attach_current_parent(t.periods, V.latest_per_key(t.versions.select(*LINK_COLUMNS)))
     return out.select("id", "master_id", "nld_id", "current_master_id", "current_nld_id")
 
 
 def current_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw periods that belong to a current version, unchanged."""
     t = SourceTables(spark, source_dir)
-    return V.current_children(t.periods, V.latest_per_key(t.versions))
+    return V.current_children(t.periods, V.latest_per_key(t.versions.select(*LINK_COLUMNS)))
 
 
 def current_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (id, worker id) pairs of current versions."""
-    return V.current_link_keys(V.latest_per_key(SourceTables(spark, source_dir).versions))
+    return V.current_link_keys(V.latest_per_key(SourceTables(spark, source_dir).versions.select(*LINK_COLUMNS)))
 
 
 QUARANTINE_VIEW = [
@@ -95,13 +95,13 @@ QUARANTINE_VIEW = [
 def rejected_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every period that is not a valid period of a current version, with one reason."""
     t = SourceTables(spark, source_dir)
-    return refine(t.versions, t.periods, SETTINGS).quarantine.select(*QUARANTINE_VIEW)
+    return refine(t.versions, t.periods, SETTINGS, link_only=True).quarantine.select(*QUARANTINE_VIEW)
 
 
 def quarantine_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three reject sets, built separately and stacked by column name."""
     t = SourceTables(spark, source_dir)
-    q = refine(t.versions, t.periods, SETTINGS).quarantine
+    q = refine(t.versions, t.periods, SETTINGS, link_only=True).quarantine
     parts = [
         q.where(F.col("_quarantine_reason") == S.MASTER_NOT_CURRENT).select("id", "master_id", "_quarantine_reason"),
         q.where(F.col("_quarantine_reason") == S.NLD_ID_MISMATCH).select("id", "_quarantine_reason", "master_id"),
@@ -113,7 +113,7 @@ def quarantine_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 def valid_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods of current versions with a matching owner, and whether all four checks pass."""
     t = SourceTables(spark, source_dir)
-    masters = V.latest_per_key(t.versions)
+    masters = V.latest_per_key(t.versions.select(*LINK_COLUMNS))
     linked = V.link_to_current(t.periods, masters).where("_is_current AND _owner_matches")
     clean = V.with_clean_values(linked, SETTINGS.reporting_year)
     valid, invalid = V.split_valid(clean)
@@ -125,7 +125,7 @@ def valid_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the three Silver tables with their table name and layer label."""
     t = SourceTables(spark, source_dir)
-    st = refine(t.versions, t.periods, SETTINGS)
+    st = refine(t.versions, t.periods, SETTINGS, link_only=True)
     parts = [
         st.silver_masters.select(F.lit("silver_masters").alias("table_name"), "id", "layer"),
         st.periods.select(F.lit("silver_periods").alias("table_name"), "id", "layer"),
@@ -137,13 +137,13 @@ def layer_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver periods computed in memory (no layer is written)."""
     t = SourceTables(spark, source_dir)
-    return refine(t.versions, t.periods, SETTINGS).periods
+    return refine(t.versions, t.periods, SETTINGS, link_only=True).periods
 
 
 def periods_with_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid current periods with the person key of their current version."""
     t = SourceTables(spark, source_dir)
-    st = refine(t.versions, t.periods, SETTINGS)
+    st = refine(t.versions, t.periods, SETTINGS, link_only=True)
     return report_rows(st.periods, st.masters).select(
         "id", "master_id", "so_so_bhxh", "tu_thang", "den_thang", "ma_don_vi", "muc_luong"
     )
@@ -159,7 +159,7 @@ def reporting_view(spark: SparkSession, source_dir: str) -> DataFrame:
     queries can be written in SQL against one relation.
     """
     t = SourceTables(spark, source_dir)
-    st = refine(t.versions, t.periods, SETTINGS)
+    st = refine(t.versions, t.periods, SETTINGS, link_only=True)
     rows = report_rows(st.periods, st.masters, extra={"nld_id": "worker_id", "created_at": "version_created_at"})
     view = rows.select(
         "id", "master_id", "so_so_bhxh", "worker_id", "version_created_at", "tu_thang", "den_thang", "ma_don_vi", "muc_luong"

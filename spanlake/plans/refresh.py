@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spanlake import schema as S
 from spanlake.functions.times import version_time
 from spanlake.operators import versions as V
+from spanlake.operators.extracts import resent_rows, without_resent
 from spanlake.operators.identity import connected_groups
 from spanlake.operators.reports import monthly_report
 from spanlake.plans.state import CurrentState, coverage, refine, union_extracts
@@ -30,28 +31,6 @@ from spanlake.sources.tables import SourceTables
 SETTINGS = RunSettings()
 
 
-def _all_columns_match(left_cols: list[str], prefix: str):
-    cond = None
-    for c in left_cols:
-        term = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def without_resent(later: DataFrame, first: DataFrame) -> DataFrame:
-    """Later rows that repeat no first-extract row in every column (NULLs equal)."""
-    cols = later.columns
-    right = first.select(*[F.col(c).alias(f"_f_{c}") for c in cols])
-    return later.join(right, _all_columns_match(cols, "_f_"), "left_anti")
-
-
-def resent_rows(later: DataFrame, first: DataFrame) -> DataFrame:
-    """Later rows identical in every column to some first-extract row."""
-    cols = later.columns
-    right = first.select(*[F.col(c).alias(f"_f_{c}") for c in cols])
-    return later.join(right, _all_columns_match(cols, "_f_"), "left_semi")
-
-
 @dataclass(frozen=True)
 class MergedState:
     masters: DataFrame

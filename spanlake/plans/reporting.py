@@ -20,7 +20,7 @@ SETTINGS = RunSettings()
 
 def _state(spark: SparkSession, source_dir: str):
     t = SourceTables(spark, source_dir)
-    return refine(t.versions, t.periods, SETTINGS)
+    return refine(t.versions, t.periods, SETTINGS, link_only=True)
 
 
 def _coverage(spark: SparkSession, source_dir: str) -> DataFrame:

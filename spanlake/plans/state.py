@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spanlake import schema as S
 from spanlake.operators import versions as V
+from spanlake.operators.extracts import without_resent
 from spanlake.operators.intervals import coverage_frame
 from spanlake.session import RunSettings
 
@@ -36,8 +37,22 @@ class CurrentState:
         return V.relabel_layer(self.masters, S.SILVER)
 
 
-def refine(versions: DataFrame, periods: DataFrame, settings: RunSettings = RunSettings()) -> CurrentState:
-    """Current version per person, and every period classified against it."""
+# Version columns that linking and reporting read. The version order starts with them, so the
+# current version chosen from these columns alone agrees with the full choice on all of them.
+LINK_COLUMNS = [S.ID, S.OWNER, S.ENTITY_KEY, S.VERSION_TIME]
+
+
+def refine(
+    versions: DataFrame, periods: DataFrame, settings: RunSettings = RunSettings(), *, link_only: bool = False
+) -> CurrentState:
+    """Current version per person, and every period classified against it.
+
+    With ``link_only`` the masters carry only id, worker id, key and time, so the scan of the
+    versions skips every other column (payloads included); use it when no full master row is
+    written or returned.
+    """
+    if link_only:
+        versions = versions.select(*LINK_COLUMNS)
     masters = V.latest_per_key(versions)
     classified = V.classify_children(periods, masters, settings.reporting_year)
     return CurrentState(masters=masters, classified=classified, period_columns=tuple(periods.columns))
@@ -61,14 +76,6 @@ def union_extracts(first: DataFrame, later: DataFrame) -> DataFrame:
     """The first extract plus the later rows that do not repeat a first-extract row unchanged.
 
     Rows of the first extract keep their multiplicity; a later row identical (NULLs equal) to
-    some first-extract row is not added again. Implemented as a null-safe left anti-join on all
-    columns, so neither side is collected anywhere.
+    some first-extract row is not added again, while repeats inside the later extract stay.
     """
-    cols = first.columns
-    cond = None
-    right = first.select(*[F.col(c).alias(f"_f_{c}") for c in cols])
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-        cond = term if cond is None else cond & term
-    new_rows = later.select(*cols).join(right, cond, "left_anti")
-    return first.unionByName(new_rows)
+    return first.unionByName(without_resent(later.select(*first.columns), first))
