@@ -313,24 +313,26 @@ def write_report_by_year(spark: SparkSession, unit_rows: DataFrame, path: str) -
 
 
 SAMPLE_COLUMNS = ["nld_id", "so_so_bhxh", "created_at", "master_id", "tu_thang", "den_thang", "muc_luong"]
+# Key columns shown for each kind of table: versions show their person, periods their span.
+VERSION_SAMPLE_KEYS = ["nld_id", "so_so_bhxh", "created_at"]
+PERIOD_SAMPLE_KEYS = ["master_id", "tu_thang", "den_thang", "muc_luong"]
 
 
-def layer_samples(tables: dict[str, DataFrame], n: int, out_root: str) -> DataFrame:
-    """The ``n`` rows with the smallest id of each table, key columns as text, one CSV each.
+def layer_samples(tables: dict[str, tuple[DataFrame, list[str]]], n: int, out_root: str) -> DataFrame:
+    """The ``n`` rows with the smallest id of each table, its key columns as text, one CSV each.
 
+    ``tables`` maps a name to (table, key columns). Ties on id are broken by all columns.
     ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge of n rows per task.
     """
     parts = []
-    for name, df in tables.items():
+    for name, (df, keys) in tables.items():
         order = [F.col("id").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in df.columns if c != "id"]
         top = df.orderBy(*order).limit(n)
-        cols = [F.col("id")] + [
-            (F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c) for c in SAMPLE_COLUMNS
-        ]
-        sample = top.select(F.lit(name).alias("table_name"), *cols)
-        keep = ["table_name", "id"] + [c for c in SAMPLE_COLUMNS if c in df.columns]
-        sample.select(*keep).coalesce(1).write.mode("overwrite").option("header", "true").csv(join_path(out_root, name))
-        parts.append(sample)
+        top.select("id", *[F.col(c).cast("string").alias(c) for c in keys]).coalesce(1).write.mode(
+            "overwrite"
+        ).option("header", "true").csv(join_path(out_root, name))
+        cols = [(F.col(c).cast("string") if c in keys else F.lit(None).cast("string")).alias(c) for c in SAMPLE_COLUMNS]
+        parts.append(top.select(F.lit(name).alias("table_name"), F.col("id"), *cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -411,7 +413,13 @@ def layer_table_samples(spark: SparkSession, source_dir: str, n: int = 5) -> Dat
     st = refine(t.versions, t.periods, SETTINGS)
     root = work_folder(spark, "samples")
     return layer_samples(
-        {"silver_masters": st.silver_masters, "silver_periods": st.periods, "quarantine": st.quarantine}, n, root
+        {
+            "silver_masters": (st.silver_masters, VERSION_SAMPLE_KEYS),
+            "silver_periods": (st.periods, PERIOD_SAMPLE_KEYS),
+            "quarantine": (st.quarantine, PERIOD_SAMPLE_KEYS),
+        },
+        n,
+        root,
     )
 
 

@@ -439,3 +439,23 @@ insured_periods AS (
 MERGED_MONTHLY_PARTICIPATION = _UNION_BOTH + "SELECT * FROM (" + MONTHLY_PARTICIPATION + ")"
 
 RAW_VERSIONS = "SELECT * FROM insured_versions"
+
+TYPED_PERIODS = r"""
+WITH c AS (
+  SELECT id, muc_luong AS m0, tyle_bhxh AS t0, is_bhxh AS b0, created_at AS c0,
+         try_cast(trim(muc_luong, ' ') AS DECIMAL(19,4)) AS muc_luong,
+         try_cast(trim(tyle_bhxh, ' ') AS DECIMAL(10,4)) AS tyle_bhxh,
+         try_cast(trim(is_bhxh, ' ') AS TINYINT) AS is_bhxh,
+         CASE WHEN regexp_full_match(created_at,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN try_cast(created_at AS TIMESTAMP) END AS created_at
+  FROM insured_periods
+)
+SELECT id, muc_luong, tyle_bhxh, is_bhxh, created_at,
+       list_filter([
+         CASE WHEN c0 IS NOT NULL AND created_at IS NULL THEN 'created_at' END,
+         CASE WHEN b0 IS NOT NULL AND is_bhxh IS NULL THEN 'is_bhxh' END,
+         CASE WHEN m0 IS NOT NULL AND muc_luong IS NULL THEN 'muc_luong' END,
+         CASE WHEN t0 IS NOT NULL AND tyle_bhxh IS NULL THEN 'tyle_bhxh' END], lambda x: x IS NOT NULL) AS cast_errors
+FROM c
+"""

@@ -188,3 +188,23 @@ def test_approx_report_within_tolerance(spark):
 def test_month_label(spark):
     got = spark.range(1).select(month_label(F.lit(2024 * 12 + 2)).alias("m")).first()["m"]
     assert got == "202403"
+
+
+def test_salary_quantiles_within_rank_tolerance(spark):
+    rows = _random_rows(21, 400)
+    cov = spark.createDataFrame(rows, SCHEMA)
+    got = {r[0]: (r[1], r[2]) for r in R.approx_salary_quantiles(cov).collect()}
+    per_year = defaultdict(list)
+    for r in rows:
+        if r[2] is not None and r[2] > 0:
+            for m in range(r[3], r[4] + 1):
+                per_year[m // 12].append(r[2])
+    assert set(got) == {f"{y:04d}" for y in per_year}
+    for y, values in per_year.items():
+        values.sort()
+        n = len(values)
+        for q, v in zip((0.5, 0.9), got[f"{y:04d}"]):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            # Some rank of v (ties span lo..hi) lies within 1% of the row-month count of q * n.
+            assert v in values and lo - 0.01 * n <= q * n <= hi + 0.01 * n

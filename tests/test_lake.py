@@ -117,7 +117,12 @@ def test_overwrite_readback_keeps_one_copy(spark, sf001, scratch):
 def test_layer_samples_pick_lowest_ids(spark, odd_dir, scratch):
     t = SourceTables(spark, odd_dir)
     st = refine(t.versions, t.periods, SETTINGS)
-    out = L.layer_samples({"silver_periods": st.periods, "quarantine": st.quarantine}, 3, scratch)
+    out = L.layer_samples(
+        {"silver_periods": (st.periods, L.PERIOD_SAMPLE_KEYS), "quarantine": (st.quarantine, L.PERIOD_SAMPLE_KEYS)},
+        3,
+        scratch,
+    )
+    assert out.where("nld_id IS NOT NULL OR so_so_bhxh IS NOT NULL").count() == 0
     got = out.where("table_name = 'silver_periods'").select("id").collect()
     lowest = sorted(r["id"] for r in st.periods.select("id").collect())[:3]
     assert sorted(r["id"] for r in got) == lowest
