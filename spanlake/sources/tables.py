@@ -16,9 +16,21 @@ EXTRACT_FILES = "extract_files"
 RAW_TABLES = [VERSIONS, PERIODS, VERSIONS_NEXT, PERIODS_NEXT, EXTRACT_FILES]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A source table ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
-    return spark.read.parquet(join_path(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, *, spread_small: bool = True) -> DataFrame:
+    """A source table ``<folder>/<name>.parquet`` (a file or a folder of part files).
+
+    A Parquet row group is the smallest unit a scan can split, so a small table written as one
+    row group is read by one task, and every narrow step after the scan (cleaning, parsing,
+    the map side of joins) then runs on one core. With ``spread_small`` such a table is spread
+    round-robin over the session's default parallelism; a table that already scans into at
+    least that many partitions (any large input) is returned as read, with no extra shuffle.
+    """
+    df = spark.read.parquet(join_path(folder, f"{name}.parquet"))
+    if spread_small:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)
@@ -27,9 +39,10 @@ class SourceTables:
 
     spark: SparkSession
     folder: str
+    spread_small: bool = True
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, spread_small=self.spread_small)
 
     @property
     def versions(self) -> DataFrame:
