@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import edge_fixture as E
+import pytest
 from pyspark.sql import functions as F
 
 from spanlake.operators import intervals as I
@@ -90,3 +91,16 @@ def test_reporting_year_is_a_parameter(spark):
     # With 2099 accepted, period 13 becomes valid and widens the spine.
     st = refine(versions, periods, RunSettings(reporting_year=2099))
     assert 13 in _ids(st.periods)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_results_do_not_depend_on_ansi_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        versions, periods = E.frames(spark)
+        st = refine(versions, periods, SETTINGS)
+        assert _ids(st.periods) == E.VALID_PERIOD_IDS
+        assert [tuple(r) for r in R.monthly_report(state_coverage(st)).collect()] == E.REPORT
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
