@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from spanlake import schema as S
 from spanlake.functions.amounts import amount_is_valid, amount_value
 from spanlake.functions.months import clean_month, month_is_valid, period_in_order
-from spanlake.functions.times import version_time_utc
 from spanlake.operators import versions as V
+from spanlake.operators.typing import apply_schema
 from spanlake.plans.state import LINK_COLUMNS, refine, report_rows
 from spanlake.session import RunSettings
 from spanlake.sources.tables import SourceTables
@@ -169,19 +169,7 @@ def reporting_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw period text cast to the declared types, listing the columns whose cast failed."""
+    """Raw period text cast to the declared column types, listing the columns whose cast failed."""
     p = SourceTables(spark, source_dir).periods
-    casts = {
-        "muc_luong": F.trim("muc_luong").try_cast("decimal(19,4)"),
-        "tyle_bhxh": F.trim("tyle_bhxh").try_cast("decimal(10,4)"),
-        "is_bhxh": F.trim("is_bhxh").try_cast("tinyint"),
-        "created_at": version_time_utc("created_at"),
-    }
-    failed = [
-        F.when(F.col(c).isNotNull() & casts[c].isNull(), F.lit(c)) for c in sorted(casts)
-    ]
-    return p.select(
-        "id",
-        *[casts[c].alias(c) for c in ("muc_luong", "tyle_bhxh", "is_bhxh", "created_at")],
-        F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("cast_errors"),
-    )
+    typed = apply_schema(p, S.DECLARED_PERIOD_TYPES)
+    return typed.select("id", "muc_luong", "tyle_bhxh", "is_bhxh", "created_at", "cast_errors")

@@ -104,3 +104,27 @@ def test_results_do_not_depend_on_ansi_mode(spark, ansi):
         assert [tuple(r) for r in R.monthly_report(state_coverage(st)).collect()] == E.REPORT
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_text_ids_rank_numerically_or_lexically(spark):
+    from spanlake.operators import versions as V
+
+    # Made-up versions of one person with text ids and one shared time.
+    rows = [("9", "A", "2024-01-01 00:00:00"), ("10", "A", "2024-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "id string, so_so_bhxh string, created_at string")
+    assert V.latest_per_key(df).first()["id"] == "10"
+    assert V.latest_per_key(df, numeric_id=False).first()["id"] == "9"
+
+
+def test_apply_schema_fills_defaults_and_lists_failures(spark):
+    from pyspark.sql import functions as F
+
+    from spanlake.operators.typing import apply_schema
+
+    df = spark.createDataFrame([(1, " 12.5 ", "x", None), (2, None, "1", "2026-01-01 00:00:00")],
+                               "id bigint, amount string, flag string, created_at string")
+    out = apply_schema(df, {"amount": "decimal(19,4)", "flag": "tinyint", "created_at": "timestamp"},
+                       {"created_at": F.lit("2000-01-01 00:00:00")})
+    rows = {r["id"]: r for r in out.collect()}
+    assert str(rows[1]["amount"]) == "12.5000" and rows[1]["cast_errors"] == ["flag"]
+    assert rows[1]["created_at"].year == 2000 and rows[2]["cast_errors"] == []
