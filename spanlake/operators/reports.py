@@ -104,44 +104,66 @@ def _year_counts(year_isl: DataFrame, by: Sequence[str], name: str) -> DataFrame
     return run.where(F.col(name) > 0).select(*by, F.explode(F.sequence(YEAR, F.col("_next") - 1)).alias(YEAR), name)
 
 
-def yearly_report(cov: DataFrame) -> DataFrame:
-    """The five measures per calendar year ``NAM``.
+def yearly_report(cov: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The five measures per calendar year ``NAM`` (and per ``by`` group, e.g. the unit).
 
     Distinct counts are over the whole year (a person present in several months counts once);
-    the total and mean are over row-months (a 12-month row adds its amount 12 times).
+    the total and mean are over row-months (a 12-month row adds its amount 12 times). A NULL
+    ``by`` value forms its own group.
 
     Plan: coverage is read once into tagged spans. Row sums are spread over the years their
     month range touches, weighted by the months inside each year; distinct kinds become month
     islands, widened to years and merged again, then counted with a sweep over years.
     """
-    distinct = ["people", "units", "zero_people"]
-    grouped = tagged_spans(cov, [], distinct)
+    by = list(by)
+    distinct = ["people", "zero_people"] + ([] if "unit" in by else ["units"])
+    grouped = tagged_spans(cov, by, distinct)
     rows = grouped.where(F.col("kind") == "rows")
     years = rows.select("*", F.explode(F.sequence(F.floor(F.col(LO) / 12), F.floor(F.col(HI) / 12))).alias(YEAR))
     inside = (F.least(F.col(HI), F.col(YEAR) * 12 + 11) - F.greatest(F.col(LO), F.col(YEAR) * 12) + 1).cast("bigint")
-    sums = years.groupBy(YEAR).agg(
+    sums = years.groupBy(*by, YEAR).agg(
         F.sum(F.col("total") * inside).alias("total"),
         F.sum(F.col("pos_sum") * inside).alias("pos_sum"),
         F.sum(F.col("pos_cnt") * inside).alias("pos_cnt"),
     )
     spans = grouped.where(F.col("kind") != "rows")
-    month_isl = islands(spans, ["kind", "key"], distinct=False)
-    year_spans = month_isl.select("kind", "key", F.floor(F.col(LO) / 12).alias("_ylo"), F.floor(F.col(HI) / 12).alias("_yhi"))
-    year_isl = islands(year_spans, ["kind", "key"], lo="_ylo", hi="_yhi", distinct=False)
-    counts = _year_counts(year_isl, ["kind"], "n")
-    wide = counts.groupBy(YEAR).agg(*[
+    month_isl = islands(spans, by + ["kind", "key"], distinct=False)
+    year_spans = month_isl.select(*by, "kind", "key", F.floor(F.col(LO) / 12).alias("_ylo"), F.floor(F.col(HI) / 12).alias("_yhi"))
+    year_isl = islands(year_spans, by + ["kind", "key"], lo="_ylo", hi="_yhi", distinct=False)
+    counts = _year_counts(year_isl, by + ["kind"], "n")
+    wide = counts.groupBy(*[F.col(c).alias(f"_w_{c}") for c in by], F.col(YEAR).alias("_w_y")).agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(k) for k in distinct
     ])
-    # Both sides hold at most one row per year, so this join is tiny.
-    out = sums.join(wide, YEAR, "left").fillna(0, subset=distinct)
-    return out.select(
-        F.format_string("%04d", F.col(YEAR).cast("int")).alias(S.REPORT_YEAR),
-        F.col("people").alias("SO_NGUOI_THAM_GIA"),
-        F.col("units").alias("SO_DON_VI"),
+    cond = F.col(YEAR) == F.col("_w_y")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+    # Both sides hold one row per group and year; a group with rows always has a person or not.
+    out = sums.join(wide, cond, "left").fillna(0, subset=distinct)
+    cols = [F.format_string("%04d", F.col(YEAR).cast("int")).alias(S.REPORT_YEAR)]
+    cols += [F.col(c).alias(S.UNIT if c == "unit" else c) for c in by]
+    cols.append(F.col("people").alias("SO_NGUOI_THAM_GIA"))
+    if "units" in distinct:
+        cols.append(F.col("units").alias("SO_DON_VI"))
+    cols += [
         F.col("total").cast(S.TOTAL_TYPE).alias("TONG_QUY_LUONG"),
         mean_half_up(F.col("pos_sum"), F.col("pos_cnt")).alias("LUONG_BINH_QUAN"),
         F.col("zero_people").alias("SO_NGUOI_LUONG_0"),
-    ).orderBy(S.REPORT_YEAR)
+    ]
+    return out.select(*cols).orderBy(S.REPORT_YEAR, *([S.UNIT] if "unit" in by else []))
+
+
+def unit_report_by_year(cov: DataFrame) -> DataFrame:
+    """Per year and unit: distinct people over the year, total and mean over row-months, zero people."""
+    return yearly_report(cov, by=["unit"])
+
+
+def quarantine_trend(classified: DataFrame) -> DataFrame:
+    """Rejected periods per reason and month of their cleaned start (NULL when it is invalid)."""
+    rejected = classified.where(F.col("_quarantine_reason").isNotNull())
+    month = F.when(F.col("_valid_TU_THANG"), F.col(S.START))
+    return rejected.groupBy(month.alias(S.REPORT_MONTH), F.col("_quarantine_reason")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
 
 
 def top_units_by_headcount(cov: DataFrame, k: int = 5) -> DataFrame:
@@ -271,4 +293,5 @@ __all__ = [
     "monthly_report", "monthly_measure", "unit_report", "yearly_report", "top_units_by_headcount",
     "participation_islands", "coverage_gaps", "coverage_per_person", "unit_turnover",
     "approx_monthly_report", "approx_salary_quantiles", "report_grain_violations", "year_label",
+    "unit_report_by_year", "quarantine_trend",
 ]

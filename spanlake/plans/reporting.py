@@ -133,3 +133,13 @@ def period_order_found(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = _state(spark, source_dir).periods
     hit = silver.where(F.col("tu_thang") > F.col("den_thang")).limit(1)
     return hit.agg(F.count(F.lit(1)).alias("_n")).select((F.col("_n") > 0).alias("found"))
+
+
+def unit_participation_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Participation measures per calendar year and employer."""
+    return R.unit_report_by_year(_coverage(spark, source_dir))
+
+
+def rejects_by_start_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined periods per reason and month of their cleaned start."""
+    return R.quarantine_trend(_state(spark, source_dir).classified)

@@ -459,3 +459,18 @@ SELECT id, muc_luong, tyle_bhxh, is_bhxh, created_at,
          CASE WHEN t0 IS NOT NULL AND tyle_bhxh IS NULL THEN 'tyle_bhxh' END], lambda x: x IS NOT NULL) AS cast_errors
 FROM c
 """
+
+UNIT_PARTICIPATION_BY_YEAR = _STATE + f"""
+SELECT printf('%04d', mi // 12) AS NAM, unit AS ma_don_vi,
+       count(DISTINCT person) AS SO_NGUOI_THAM_GIA,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS TONG_QUY_LUONG,
+       {_MEAN.format(s="sum(amount) FILTER (WHERE amount > 0)", n="count(*) FILTER (WHERE amount > 0)")}
+         AS LUONG_BINH_QUAN,
+       count(DISTINCT person) FILTER (WHERE amount = 0) AS SO_NGUOI_LUONG_0
+FROM row_months GROUP BY mi // 12, unit
+"""
+
+REJECTS_BY_START_MONTH = _STATE + """
+SELECT CASE WHEN _valid_TU_THANG THEN _c1 END AS THANG_ID, _quarantine_reason, count(*) AS rows
+FROM classified WHERE _quarantine_reason IS NOT NULL GROUP BY 1, 2
+"""
