@@ -71,7 +71,14 @@ def raw_link_violations(
     multiplies children: some owner differs from ``x`` exactly when min or max differs.
     """
     summary = _link_summary(parents, id_col, owner)
-    joined = children.join(summary, F.col(parent_id) == F.col("_p_id"), "left")
+    # NULL parent ids never match: they bypass the join instead of meeting in one partition.
+    keyed = children.where(F.col(parent_id).isNotNull())
+    unkeyed = children.where(F.col(parent_id).isNull()).withColumns(
+        {"_p_id": F.lit(None).cast(summary.schema["_p_id"].dataType),
+         "_p_min": F.lit(None).cast(summary.schema["_p_min"].dataType),
+         "_p_max": F.lit(None).cast(summary.schema["_p_max"].dataType)}
+    )
+    joined = keyed.join(summary, F.col(parent_id) == F.col("_p_id"), "left").unionByName(unkeyed)
     missing = F.col("_p_id").isNull()
     mismatch = F.col(owner).isNotNull() & F.col("_p_min").isNotNull() & (
         (F.col("_p_min") != F.col(owner)) | (F.col("_p_max") != F.col(owner))
@@ -96,9 +103,15 @@ def count_where(df: DataFrame, cond: Column, name: str = "violations") -> DataFr
 
 
 def orphan_children(children: DataFrame, parents: DataFrame, *, parent_id: str = S.PARENT_ID, id_col: str = S.ID) -> DataFrame:
-    """Children whose parent id is NULL or matches no parent (a left anti-join)."""
+    """Children whose parent id is NULL or matches no parent (a left anti-join).
+
+    NULL parent ids are orphans by definition and bypass the join.
+    """
     ids = parents.select(F.col(id_col).alias("_p_id"))
-    return children.join(ids, F.col(parent_id) == F.col("_p_id"), "left_anti")
+    keyed = children.where(F.col(parent_id).isNotNull())
+    return keyed.join(ids, F.col(parent_id) == F.col("_p_id"), "left_anti").unionByName(
+        children.where(F.col(parent_id).isNull())
+    )
 
 
 def duplicate_keys(df: DataFrame, key: str, name: str = "copies") -> DataFrame:

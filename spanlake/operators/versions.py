@@ -100,7 +100,13 @@ def attach_current_parent(
     pairs = current_link_keys(current, id_col=id_col, owner=owner).select(
         F.col(id_col).alias("current_master_id"), F.col(owner).alias("current_nld_id")
     )
-    return children.join(pairs, F.col(parent_id) == F.col("current_master_id"), "left")
+    keyed = children.where(F.col(parent_id).isNotNull())
+    joined = keyed.join(pairs, F.col(parent_id) == F.col("current_master_id"), "left")
+    unlinked = children.where(F.col(parent_id).isNull()).withColumns(
+        {"current_master_id": F.lit(None).cast(pairs.schema[0].dataType),
+         "current_nld_id": F.lit(None).cast(pairs.schema[1].dataType)}
+    )
+    return joined.unionByName(unlinked)
 
 
 def current_children(
@@ -124,20 +130,27 @@ def link_to_current(
     ``_is_current``: some current version has the child's parent id.
     ``_owner_matches``: some current version with that id has the child's owner, two NULLs
     being equal. Both joins are keyed on the parent id, so they share one partitioning.
+    Children with a NULL parent id cannot match and bypass the joins, so however many there
+    are they never pile up in the one partition a NULL join key hashes to.
     """
     ids = current.select(F.col(id_col).alias("_cur_id")).distinct()
     pairs = current.select(F.col(id_col).alias("_pair_id"), F.col(owner).alias("_pair_owner")).distinct()
-    linked = children.join(ids, F.col(parent_id) == F.col("_cur_id"), "left").join(
+    keyed = children.where(F.col(parent_id).isNotNull())
+    linked = keyed.join(ids, F.col(parent_id) == F.col("_cur_id"), "left").join(
         pairs,
         (F.col(parent_id) == F.col("_pair_id")) & F.col(owner).eqNullSafe(F.col("_pair_owner")),
         "left",
     )
-    return linked.withColumns(
+    linked = linked.withColumns(
         {
             "_is_current": F.col("_cur_id").isNotNull(),
             "_owner_matches": F.col("_pair_id").isNotNull(),
         }
     ).drop("_cur_id", "_pair_id", "_pair_owner")
+    unlinked = children.where(F.col(parent_id).isNull()).withColumns(
+        {"_is_current": F.lit(False), "_owner_matches": F.lit(False)}
+    )
+    return linked.unionByName(unlinked)
 
 
 def owner_match(children: DataFrame, current: DataFrame, **roles: str) -> DataFrame:

@@ -208,7 +208,8 @@ def history_not_in_current(spark: SparkSession, source_dir: str) -> DataFrame:
     key or month are left out. Reported for review, never fatal.
     """
     t = SourceTables(spark, source_dir)
-    versions = t.versions
+    # NULL keys are left out of the result, so they are dropped before the ranking window.
+    versions = t.versions.where(F.col(S.ENTITY_KEY).isNotNull())
     key = S.ENTITY_KEY
     w = Window.partitionBy(key).orderBy(*V.version_order(versions))
     ranked = versions.select(key, "id", F.row_number().over(w).alias("_rank"))
