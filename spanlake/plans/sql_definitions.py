@@ -474,3 +474,116 @@ REJECTS_BY_START_MONTH = _STATE + """
 SELECT CASE WHEN _valid_TU_THANG THEN _c1 END AS THANG_ID, _quarantine_reason, count(*) AS rows
 FROM classified WHERE _quarantine_reason IS NOT NULL GROUP BY 1, 2
 """
+
+REPORT_CHANGES = f"""
+WITH b AS ({_MONTHLY}),
+a AS ({_UNION_BOTH} SELECT * FROM ({_MONTHLY}))
+SELECT coalesce(b.THANG_ID, a.THANG_ID) AS THANG_ID,
+       b.SO_NGUOI_THAM_GIA AS people_before, a.SO_NGUOI_THAM_GIA AS people_after,
+       b.TONG_QUY_LUONG AS total_before, a.TONG_QUY_LUONG AS total_after,
+       b.THANG_ID IS NULL OR a.THANG_ID IS NULL
+         OR b.SO_NGUOI_THAM_GIA IS DISTINCT FROM a.SO_NGUOI_THAM_GIA
+         OR b.SO_DON_VI IS DISTINCT FROM a.SO_DON_VI
+         OR b.TONG_QUY_LUONG IS DISTINCT FROM a.TONG_QUY_LUONG
+         OR b.LUONG_BINH_QUAN IS DISTINCT FROM a.LUONG_BINH_QUAN
+         OR b.SO_NGUOI_LUONG_0 IS DISTINCT FROM a.SO_NGUOI_LUONG_0 AS changed
+FROM b FULL OUTER JOIN a ON b.THANG_ID = a.THANG_ID
+"""
+
+_TS = r"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?') THEN try_cast({c} AS TIMESTAMP) END"
+
+LATE_VERSIONS = _STATE + f"""
+, nv AS (SELECT DISTINCT id, so_so_bhxh, created_at FROM insured_versions_next n
+         WHERE NOT EXISTS (SELECT 1 FROM insured_versions f WHERE f IS NOT DISTINCT FROM n)),
+j AS (SELECT nv.id, nv.so_so_bhxh, nv.created_at, c.id AS current_id, c.created_at AS current_created_at,
+             {_TS.format(c="nv.created_at")} AS tn, {_TS.format(c="c.created_at")} AS tc
+      FROM nv JOIN cur c ON nv.so_so_bhxh IS NOT DISTINCT FROM c.so_so_bhxh)
+SELECT id, so_so_bhxh, created_at, current_id, current_created_at FROM j
+WHERE (tc IS NOT NULL AND tn IS NULL) OR tc > tn OR (tc = tn AND current_id > id)
+   OR (tc IS NULL AND tn IS NULL AND current_id > id)
+"""
+
+SOFT_DELETE_MARKS = f"""
+WITH prev AS ({CURRENT_VERSIONS}),
+new AS ({MERGED_CURRENT_VERSIONS}),
+o AS (SELECT id, min(so_so_bhxh) AS k FROM prev GROUP BY id),
+n AS (SELECT id, min(so_so_bhxh) AS k FROM new GROUP BY id)
+SELECT coalesce(n.id, o.id) AS id, CASE WHEN n.id IS NOT NULL THEN n.k ELSE o.k END AS so_so_bhxh,
+       n.id IS NULL AS is_deleted,
+       CASE WHEN n.id IS NULL THEN TIMESTAMP '2027-01-01 00:00:00' END AS deleted_at
+FROM o FULL OUTER JOIN n ON o.id = n.id
+"""
+
+_LAKE_COUNTS = _STATE + f"""
+, rep AS ({_MONTHLY.replace(_STATE, "")}),
+checks AS (
+  SELECT (SELECT count(*) FROM silver WHERE tu_thang > den_thang) AS period_order,
+         (SELECT count(*) FROM (SELECT THANG_ID FROM rep GROUP BY THANG_ID HAVING count(*) > 1)) AS report_grain,
+         (SELECT count(*) FROM (SELECT so_so_bhxh FROM cur GROUP BY so_so_bhxh HAVING count(*) > 1)) AS unique_entity,
+         (SELECT count(*) FROM silver s WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.id = s.master_id)) AS no_orphans
+)
+"""
+
+LAKE_CHECKS = _LAKE_COUNTS + """
+SELECT 'period_order' AS "check", period_order AS violations FROM checks
+UNION ALL SELECT 'report_grain', report_grain FROM checks
+UNION ALL SELECT 'unique_entity', unique_entity FROM checks
+UNION ALL SELECT 'no_orphans', no_orphans FROM checks
+"""
+
+LAKE_CHECK_SUMMARY = _LAKE_COUNTS + """
+SELECT period_order, report_grain, unique_entity, no_orphans,
+       period_order + report_grain + unique_entity + no_orphans AS ERROR_ROWS FROM checks
+"""
+
+REPORT_MONTH_COPIES = f"SELECT THANG_ID, count(*) AS copies FROM ({_MONTHLY}) GROUP BY THANG_ID HAVING count(*) > 1"
+
+LAYER_ROW_METRICS = _STATE + f"""
+SELECT 'SILVER' AS layer, 'masters' AS metric, (SELECT count(*) FROM cur) AS value
+UNION ALL SELECT 'SILVER', 'periods', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'QUARANTINE', 'periods', (SELECT count(*) FROM classified WHERE _quarantine_reason IS NOT NULL)
+UNION ALL SELECT 'GOLD', 'spine_months', (SELECT count(*) FROM ({MONTH_SPINE.replace(_STATE, "")}))
+UNION ALL SELECT 'GOLD', 'report_rows', (SELECT count(*) FROM ({_MONTHLY.replace(_STATE, "")}))
+"""
+
+HEADER_REQUIREMENTS = """
+WITH h AS (SELECT file_name, string_split(content, ',') AS cols FROM extract_files WHERE row_no = 0),
+r AS (SELECT file_name, cols,
+             CASE WHEN starts_with(file_name, 'qt_master_') THEN ['CREATED_AT', 'ID', 'NLD_ID', 'SO_SO_BHXH']
+                  WHEN starts_with(file_name, 'qt_detail_') THEN ['CREATED_AT', 'DEN_THANG', 'ID', 'MASTER_ID',
+                       'MA_DON_VI', 'MUC_LUONG', 'NLD_ID', 'TU_THANG']
+                  ELSE [] END AS req FROM h)
+SELECT file_name, list_sort(list_filter(req, lambda x: NOT list_contains(cols, x))) AS missing,
+       len(list_filter(req, lambda x: NOT list_contains(cols, x))) = 0 AS passed
+FROM r
+"""
+
+STAMPED_VERSIONS = """
+SELECT *, 'qt_master.csv' AS source_file, TIMESTAMP '2027-01-01 00:00:00' AS load_time, 'BRONZE' AS layer
+FROM insured_versions
+"""
+
+REPORT_BY_YEAR_FOLDERS = f"""
+SELECT THANG_ID[1:4] AS NAM, * FROM ({UNIT_PARTICIPATION})
+"""
+
+LAYER_TABLE_SAMPLES = _STATE + r"""
+, qm AS (SELECT * FROM classified WHERE _quarantine_reason IS NOT NULL),
+sm AS (SELECT 'silver_masters' AS table_name, id, CAST(nld_id AS VARCHAR) AS nld_id, so_so_bhxh, created_at,
+              NULL AS master_id, NULL AS tu_thang, NULL AS den_thang, NULL AS muc_luong
+       FROM cur ORDER BY id, nld_id, so_so_bhxh, created_at, thang_bd, thang_kt, tt_tg_bhxh, ma_cd,
+                dd_ma_don_vi, dd_ty_le_no_bhxh, nghi_viec, raw_response NULLS FIRST LIMIT 5),
+sp AS (SELECT 'silver_periods', id, NULL, NULL, NULL, CAST(master_id AS VARCHAR), tu_thang, den_thang,
+              CAST(muc_luong AS VARCHAR) FROM silver
+       ORDER BY id, master_id NULLS FIRST, nld_id NULLS FIRST, tu_thang NULLS FIRST, den_thang NULLS FIRST,
+                ma_don_vi NULLS FIRST, ten_don_vi NULLS FIRST, loai_dt NULLS FIRST, chuc_danh_cv NULLS FIRST,
+                noi_lam_viec NULLS FIRST, muc_luong NULLS FIRST, tyle_bhxh NULLS FIRST, is_bhxh NULLS FIRST,
+                ghi_chu NULLS FIRST, created_at NULLS FIRST LIMIT 5),
+sq AS (SELECT 'quarantine', id, NULL, NULL, NULL, CAST(master_id AS VARCHAR), _c1, _c2, CAST(_amt AS VARCHAR) FROM qm
+       ORDER BY id, master_id NULLS FIRST, nld_id NULLS FIRST, _c1 NULLS FIRST, _c2 NULLS FIRST,
+                ma_don_vi NULLS FIRST, ten_don_vi NULLS FIRST, loai_dt NULLS FIRST, chuc_danh_cv NULLS FIRST,
+                noi_lam_viec NULLS FIRST, _amt NULLS FIRST, tyle_bhxh NULLS FIRST, is_bhxh NULLS FIRST,
+                ghi_chu NULLS FIRST, created_at NULLS FIRST, _raw_tu_thang NULLS FIRST,
+                _raw_den_thang NULLS FIRST, _raw_muc_luong NULLS FIRST LIMIT 5)
+SELECT * FROM sm UNION ALL SELECT * FROM sp UNION ALL SELECT * FROM sq
+"""
