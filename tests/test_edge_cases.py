@@ -121,6 +121,7 @@ def test_apply_schema_fills_defaults_and_lists_failures(spark):
 
     from spanlake.operators.typing import apply_schema
 
+    # Made-up text rows with one failing cast and one missing time.
     df = spark.createDataFrame([(1, " 12.5 ", "x", None), (2, None, "1", "2026-01-01 00:00:00")],
                                "id bigint, amount string, flag string, created_at string")
     out = apply_schema(df, {"amount": "decimal(19,4)", "flag": "tinyint", "created_at": "timestamp"},

@@ -1,6 +1,6 @@
 """Sweep-based reports and islands against brute-force month-by-month counting.
 
-Rows are random but small and include NULL persons, units and amounts, zero amounts, one-month
+Rows are random, made up for the tests, small, and include NULL persons, units and amounts, zero amounts, one-month
 periods, overlaps and touching periods.
 """
 

@@ -97,6 +97,7 @@ def test_staged_publish_keeps_previous_report_on_failure(spark, odd_dir, scratch
 
 def test_partitioned_write_replaces_only_written_years(spark, scratch):
     path = os.path.join(scratch, "by_year")
+    # Made-up report rows for two years.
     rows = [("202401", "U1", 1), ("202402", "U1", 2), ("202501", "U1", 3)]
     df = spark.createDataFrame(rows, "THANG_ID string, ma_don_vi string, n bigint")
     L.write_report_by_year(spark, df, path)

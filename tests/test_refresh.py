@@ -78,6 +78,7 @@ def test_late_versions_brute_force(spark, odd_dir):
 def test_soft_delete_keeps_first_deletion_time(spark):
     import datetime as dt
 
+    # Made-up current versions before and after a merge.
     prev = spark.createDataFrame([(1, "A"), (2, "B")], "id bigint, so_so_bhxh string")
     new = spark.createDataFrame([(3, "A"), (2, "B")], "id bigint, so_so_bhxh string")
     t1 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
