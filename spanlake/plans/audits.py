@@ -14,7 +14,7 @@ from spanlake.functions.months import clean_month, month_is_valid
 from spanlake.operators import quality as Qy
 from spanlake.operators import versions as V
 from spanlake.operators.reports import monthly_report, report_grain_violations
-from spanlake.plans.state import CurrentState, refine, state_coverage
+from spanlake.plans.state import LINK_COLUMNS, CurrentState, refine, state_coverage
 from spanlake.session import RunSettings
 from spanlake.sources import tables as T
 from spanlake.sources.tables import SourceTables
@@ -208,8 +208,9 @@ def history_not_in_current(spark: SparkSession, source_dir: str) -> DataFrame:
     key or month are left out. Reported for review, never fatal.
     """
     t = SourceTables(spark, source_dir)
-    # NULL keys are left out of the result, so they are dropped before the ranking window.
-    versions = t.versions.where(F.col(S.ENTITY_KEY).isNotNull())
+    # NULL keys are left out of the result, so they are dropped before the ranking window. Only
+    # the link columns are ranked: versions tied on them share an id and so carry the same periods.
+    versions = t.versions.select(*LINK_COLUMNS).where(F.col(S.ENTITY_KEY).isNotNull())
     key = S.ENTITY_KEY
     w = Window.partitionBy(key).orderBy(*V.version_order(versions))
     ranked = versions.select(key, "id", F.row_number().over(w).alias("_rank"))
