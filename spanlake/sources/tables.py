@@ -27,8 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread_small: boo
     """
     df = spark.read.parquet(join_path(folder, f"{name}.parquet"))
     if spread_small:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            scanned = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (for example remote clients) keep the table as read.
+            return df
+        if scanned < cores:
             df = df.repartition(cores)
     return df
 
