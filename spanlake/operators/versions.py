@@ -136,10 +136,14 @@ def link_to_current(
     ids = current.select(F.col(id_col).alias("_cur_id")).distinct()
     pairs = current.select(F.col(id_col).alias("_pair_id"), F.col(owner).alias("_pair_owner")).distinct()
     keyed = children.where(F.col(parent_id).isNotNull())
+    # The owner test is written as coalesce(a = b, both NULL) rather than a <=> b: same meaning,
+    # but not an equi-join key, so both joins are keyed on the parent id alone and the children
+    # are shuffled once for the two of them. Pairs are distinct, so at most one pair matches.
+    same_owner = F.coalesce(
+        F.col(owner) == F.col("_pair_owner"), F.col(owner).isNull() & F.col("_pair_owner").isNull()
+    )
     linked = keyed.join(ids, F.col(parent_id) == F.col("_cur_id"), "left").join(
-        pairs,
-        (F.col(parent_id) == F.col("_pair_id")) & F.col(owner).eqNullSafe(F.col("_pair_owner")),
-        "left",
+        pairs, (F.col(parent_id) == F.col("_pair_id")) & same_owner, "left"
     )
     linked = linked.withColumns(
         {
