@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ from spanlake.operators import versions as V
 from spanlake.operators.extracts import resent_rows, without_resent
 from spanlake.operators.identity import connected_groups
 from spanlake.operators.reports import monthly_report
+from spanlake.plans.lake import Lake, gold_report
 from spanlake.plans.state import CurrentState, coverage, refine, union_extracts
+from spanlake.sources import parquet as P
 from spanlake.session import RunSettings, join_path, work_folder
 from spanlake.sources.tables import SourceTables
 
@@ -211,3 +214,32 @@ def union_report(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     st = refine(union_extracts(t.versions, t.versions_next), union_extracts(t.periods, t.periods_next), SETTINGS)
     return monthly_report(coverage(st.periods, st.masters))
+
+
+
+def write_merged_state(spark: SparkSession, merged: MergedState, lake: Lake) -> dict[str, int]:
+    """Writes the state after a merge as a lake: Silver versions, periods, quarantine, Gold.
+
+    The merged classification is persisted once and filtered into Silver and quarantine; the
+    month spine and the monthly report are then rebuilt from the stored Silver tables.
+    """
+    state = merged.as_state()
+    counts = {"silver_masters": P.overwrite_table(state.silver_masters, lake.silver_versions)}
+    classified = merged.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cols = list(merged.period_columns)
+        counts["silver_periods"] = P.overwrite_table(V.silver_children(classified, cols), lake.silver_periods)
+        counts["quarantine_periods"] = P.overwrite_table(V.quarantine_children(classified, cols), lake.quarantine)
+    finally:
+        classified.unpersist()
+    counts.update(gold_report(spark, lake))
+    return counts
+
+
+def refreshed_lake_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the later extract into the current state, writes the refreshed lake with its
+    rebuilt report, and returns the stored current versions."""
+    _, merged = _merged(spark, source_dir)
+    lake = Lake(work_folder(spark, "incremental"))
+    write_merged_state(spark, merged, lake)
+    return spark.read.parquet(lake.silver_versions).drop("layer")

@@ -159,3 +159,10 @@ def test_soft_delete_job_writes_new_location(spark, odd_dir):
     assert out.where(F.col("is_deleted") & F.col("deleted_at").isNull()).count() == 0
     assert out.select("id").distinct().count() == out.count()
     assert os.path.sep in (out.inputFiles()[0] if out.inputFiles() else os.path.sep)
+
+
+def test_refreshed_lake_holds_the_merged_state(spark, odd_dir):
+    t = SourceTables(spark, odd_dir)
+    out = refresh.refreshed_lake_versions(spark, odd_dir)
+    full = refine(union_extracts(t.versions, t.versions_next), union_extracts(t.periods, t.periods_next), SETTINGS)
+    assert bag(out.collect()) == bag(full.masters.collect())
