@@ -71,7 +71,7 @@ class LiveReport:
         periods = self._stored("periods", self._columns("periods", columns_by_table))
         if versions is None or periods is None:
             return 0
-        st = refine(versions, periods, self.settings)
+        st = refine(versions, periods, self.settings, link_only=True)
         new = monthly_report(coverage(st.periods, st.masters)).withColumn("_covered", F.lit(True))
         new = new.withColumn(S.REPORT_YEAR, F.substring("THANG_ID", 1, 4)).cache()
         try:
