@@ -195,7 +195,7 @@ def versions_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     n_periods = ids.join(per_id, F.col("id") == F.col("_pid"), "left").groupBy(key).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("periods")
     )
-    cur = V.latest_per_key(versions).select(F.col(key).alias("_k"), F.col("id").alias("current_id"))
+    cur = V.latest_per_key(versions.select(*LINK_COLUMNS)).select(F.col(key).alias("_k"), F.col("id").alias("current_id"))
     out = n_versions.join(n_periods.withColumnRenamed(key, "_k2"), F.col(key).eqNullSafe(F.col("_k2")), "left")
     out = out.join(cur, F.col(key).eqNullSafe(F.col("_k")), "left")
     return out.select(key, "versions", F.coalesce("periods", F.lit(0)).cast("bigint").alias("periods"), "current_id")
@@ -206,26 +206,30 @@ def history_not_in_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Months are cleaned and only valid months of superseded periods count; rows with a NULL
     key or month are left out. Reported for review, never fatal.
+
+    No full ranking is needed: current versions come from the top-1 per key (limited on both
+    sides of its shuffle), and superseded ``(key, id)`` pairs are all others (an anti-join), so a
+    person with a huge number of versions never lands in one window.
     """
     t = SourceTables(spark, source_dir)
-    # NULL keys are left out of the result, so they are dropped before the ranking window. Only
-    # the link columns are ranked: versions tied on them share an id and so carry the same periods.
-    versions = t.versions.select(*LINK_COLUMNS).where(F.col(S.ENTITY_KEY).isNotNull())
     key = S.ENTITY_KEY
-    w = Window.partitionBy(key).orderBy(*V.version_order(versions))
-    ranked = versions.select(key, "id", F.row_number().over(w).alias("_rank"))
-    periods = t.periods.select(
+    # NULL keys are left out of the result, so they are dropped first; only link columns are read.
+    versions = t.versions.select(*LINK_COLUMNS).where(F.col(key).isNotNull())
+    current = V.latest_per_key(versions).select(F.col(key).alias("_ck"), F.col("id").alias("_cid"))
+    pairs = versions.select(key, "id").distinct()
+    superseded = pairs.join(current, (F.col(key) == F.col("_ck")) & (F.col("id") == F.col("_cid")), "left_anti")
+    periods = t.periods.where(F.col("master_id").isNotNull()).select(
         "master_id", clean_month("tu_thang").alias("tu_thang"), clean_month("den_thang").alias("den_thang")
     )
-    with_version = periods.join(ranked, F.col("master_id") == F.col("id"), "inner")
     year = SETTINGS.reporting_year
-    old = with_version.where(
-        (F.col("_rank") > 1)
-        & F.col(key).isNotNull()
-        & F.coalesce(month_is_valid("tu_thang", year) & month_is_valid("den_thang", year), F.lit(False))
-    ).select(key, "tu_thang", "den_thang").distinct()
-    kept = with_version.where(F.col("_rank") == 1).select(
-        F.col(key).alias("_k"), F.col("tu_thang").alias("_t"), F.col("den_thang").alias("_d")
+    old = (
+        periods.join(superseded, F.col("master_id") == F.col("id"), "inner")
+        .where(F.coalesce(month_is_valid("tu_thang", year) & month_is_valid("den_thang", year), F.lit(False)))
+        .select(key, "tu_thang", "den_thang")
+        .distinct()
+    )
+    kept = periods.join(current, F.col("master_id") == F.col("_cid"), "inner").select(
+        F.col("_ck").alias("_k"), F.col("tu_thang").alias("_t"), F.col("den_thang").alias("_d")
     )
     cond = (F.col(key) == F.col("_k")) & (F.col("tu_thang") == F.col("_t")) & (F.col("den_thang") == F.col("_d"))
     return old.join(kept, cond, "left_anti")

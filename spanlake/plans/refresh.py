@@ -26,7 +26,7 @@ from spanlake.operators.extracts import resent_rows, without_resent
 from spanlake.operators.identity import connected_groups
 from spanlake.operators.reports import monthly_report
 from spanlake.plans.lake import Lake, gold_report
-from spanlake.plans.state import CurrentState, coverage, refine, union_extracts
+from spanlake.plans.state import LINK_COLUMNS, CurrentState, coverage, refine, union_extracts
 from spanlake.sources import parquet as P
 from spanlake.session import RunSettings, join_path, work_folder
 from spanlake.sources.tables import SourceTables
@@ -129,8 +129,10 @@ def soft_delete_marks(
 def soft_deleted_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions that stop being current after the merge, marked deleted, written to a new folder."""
     t = SourceTables(spark, source_dir)
-    previous = V.latest_per_key(t.versions)
-    new = V.latest_per_key(previous.unionByName(without_resent(t.versions_next, t.versions)))
+    # Only ids and keys are marked, so versions are ranked on their link columns alone.
+    previous = V.latest_per_key(t.versions.select(*LINK_COLUMNS))
+    later = without_resent(t.versions_next, t.versions).select(*LINK_COLUMNS)
+    new = V.latest_per_key(previous.unionByName(later))
     marks = soft_delete_marks(previous, new, SETTINGS.run_time)
     path = join_path(work_folder(spark, "soft-delete"), "version_marks")
     marks.write.mode("errorifexists").parquet(path)
@@ -140,7 +142,7 @@ def soft_deleted_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Later-extract versions that rank behind the person's current first-extract version."""
     t = SourceTables(spark, source_dir)
-    current = V.latest_per_key(t.versions).select(
+    current = V.latest_per_key(t.versions.select(*LINK_COLUMNS)).select(
         F.col(S.ENTITY_KEY).alias("_k"), F.col("id").alias("current_id"),
         F.col("created_at").alias("current_created_at"),
     )
