@@ -1,8 +1,10 @@
 """Salary text cleaning and validation.
 
-A salary is accepted when it is absent, or an unsigned plain decimal (digits, optionally a dot
-and more digits) after surrounding spaces and thousands commas are removed, and when its value
-rounded half up to two places fits ``decimal(18,2)`` (16 integer digits).
+The cleaned amount is the text without surrounding spaces and thousands commas, read as a
+``decimal(18,2)`` rounded half up (NULL when it is not a number or needs more than 16 integer
+digits). A salary is *accepted* only when it is absent, or an unsigned plain decimal (digits,
+optionally a dot and more digits) whose value fits: signs, exponents and a bare leading dot
+read as numbers but are rejected.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ def amount_text(raw: Column | str) -> Column:
 
 
 def amount_value(raw: Column | str) -> Column:
-    """The amount as ``decimal(18,2)``, rounded half up; NULL unless a plain decimal that fits."""
-    t = amount_text(raw)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(AMOUNT_TYPE))
+    """The cleaned text read as ``decimal(18,2)``, rounded half up; NULL when it does not read
+    as a number (blank, junk) or does not fit 16 integer digits."""
+    return amount_text(raw).try_cast(AMOUNT_TYPE)
 
 
 def amount_is_valid(raw: Column | str) -> Column:
-    """True when the raw amount is NULL or reads as a plain decimal that fits; never NULL."""
+    """True when the raw amount is NULL, or an unsigned plain decimal that fits; never NULL."""
     r = _col(raw)
-    return r.isNull() | amount_value(r).isNotNull()
+    t = amount_text(r)
+    return r.isNull() | (t.rlike(PLAIN_DECIMAL) & t.try_cast(AMOUNT_TYPE).isNotNull())

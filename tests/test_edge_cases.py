@@ -47,7 +47,9 @@ def test_cleaned_values_and_raw_copies(spark):
     assert str(silver[3]["muc_luong"]) == "2000.51"
     assert silver[5]["muc_luong"] is None
     quarantine = {r["id"]: r for r in st.quarantine.collect()}
-    assert quarantine[16]["_raw_muc_luong"] == "-5" and quarantine[16]["muc_luong"] is None
+    # A signed amount reads as a number but is not an accepted salary.
+    assert quarantine[16]["_raw_muc_luong"] == "-5" and str(quarantine[16]["muc_luong"]) == "-5.00"
+    assert quarantine[16]["_valid_MUC_LUONG"] is False
     assert quarantine[15]["_valid_TU_THANG"] is None and quarantine[15]["_valid_period_range"] is None
     assert quarantine[14]["_valid_period_range"] is False
     assert quarantine[18]["_valid_MUC_LUONG"] is False
