@@ -6,7 +6,6 @@ Both libraries give the same ids when merges are ranked in the order of their id
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 
@@ -41,8 +40,7 @@ class ByteLevelEncoder:
         in_order = [vocabulary[m] for m in joined] == list(range(256, 256 + len(joined)))
         plain = (parts["normalizer"] is None and parts["pre_tokenizer"]["type"] == "ByteLevel"
                  and not parts["pre_tokenizer"]["add_prefix_space"])
-        self.slow = Tokenizer.from_str(text)
-        self.fast = None
+        self.text, self.slow, self.fast = text, None, None
         if in_order and plain:
             letters = byte_alphabet()
             ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t not in special}
@@ -54,10 +52,5 @@ class ByteLevelEncoder:
                 return self.fast.encode(text, allowed_special="all", disallowed_special=())
             except ValueError:
                 pass  # its pattern engine gives up on very long runs of white space
+        self.slow = self.slow or Tokenizer.from_str(self.text)
         return self.slow.encode(text, add_special_tokens=False).ids
-
-
-@functools.lru_cache(maxsize=2)
-def encoder(text: str) -> ByteLevelEncoder:
-    """One encoder for each Python worker and definition."""
-    return ByteLevelEncoder(text)

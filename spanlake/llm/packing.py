@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanlake.llm.byte_pairs import definition, encoder
+from spanlake.llm.byte_pairs import ByteLevelEncoder, definition
 from spanlake.llm.tables import slices, source, texts, written
 
 # Ranks are counted within this many parts of each length, so no length is ranked by one task.
@@ -88,7 +88,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, longest: int) -> DataFrame:
     Returns doc_id, piece, start, length, ids_crc32. A missing text is an empty one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).ids
+        encode = ByteLevelEncoder(tokenizer).ids
         for batch in slices(batches):
             rows, numbers = [], []
             for row, text in enumerate(texts(batch)):
