@@ -27,14 +27,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.llm.hashed_words import ODD, hashed, mix, split, windows
-from spanlake.llm.tables import slices, source, texts, written
+from spanlake.llm.tables import rows_with, slices, source, texts, written
 from spanlake.operators.identity import components
 
-BITMAP_LONGS = 16
 # Frequent n-grams that the order of signatures knows; others count as rare. Results do not depend on it.
 FREQUENT = 20_000
 
@@ -129,16 +129,14 @@ def signatures(
 
 def digests(grams: np.ndarray, ends: np.ndarray) -> list[bytes | None]:
     """16 bytes that stand for each whole set; none for an empty one."""
-    import xxhash
-
     data = grams.tobytes()
     return [xxhash.xxh3_128_digest(data[8 * a:8 * b]) if b > a else None for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def summaries(docs: DataFrame, like: Likeness) -> DataFrame:
-    """doc_id, n_shingles and set_key of every document; further rows hold frequent n-grams."""
+    """doc_id, n_shingles, set_key and bitmap of every document; further rows hold frequent n-grams."""
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "gram", "times"]
+        names = ["doc_id", "n_shingles", "set_key", "bits", "gram", "times"]
         often: Counter[int] = Counter()
         kind = pa.null()
         for batch in slices(batches):
@@ -146,7 +144,7 @@ def summaries(docs: DataFrame, like: Likeness) -> DataFrame:
             n, kind = len(batch), batch.column("doc_id").type
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(digests(grams, ends), pa.binary()),
-                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names=names)
+                 bitmaps(grams, ends), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names=names)
             values, times = np.unique(grams, return_counts=True)
             top = times >= max(4, n // 200)
             often.update(dict(zip(values[top].view(np.int64).tolist(), times[top].tolist(), strict=True)))
@@ -156,11 +154,12 @@ def summaries(docs: DataFrame, like: Likeness) -> DataFrame:
         if found:
             n = len(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
+                [pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(pa.int64())),
                  pa.array([g for g, _ in found], pa.int64()), pa.array([t for _, t in found], pa.int64())], names=names)
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(summed, f"doc_id {key}, n_shingles bigint, set_key binary, gram bigint, times bigint")
+    return docs.mapInArrow(
+        summed, f"doc_id {key}, n_shingles bigint, set_key binary, bits array<bigint>, gram bigint, times bigint")
 
 
 def index(docs: DataFrame, like: Likeness, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -182,37 +181,61 @@ def index(docs: DataFrame, like: Likeness, frequent: np.ndarray, counts: np.ndar
     return docs.mapInArrow(indexed, f"signature bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}")
 
 
-def sets_of(docs: DataFrame, like: Likeness) -> DataFrame:
-    """doc_id, size, bitmap and all n-gram hashes of each document."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            grams, ends = ngram_sets(texts(batch), like.words)
-            n = len(batch)
-            bits = np.zeros((n, BITMAP_LONGS * 64), np.uint8)
-            np.bitwise_xor.at(bits, (np.repeat(np.arange(n), np.diff(ends)), (mix(grams) % np.uint64(BITMAP_LONGS * 64)).astype(np.int64)), 1)
-            longs = np.packbits(bits, axis=1).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends)), *(pa.array(np.ascontiguousarray(c)) for c in longs.T), lists],
-                names=["doc_id", "size", *(f"b{i}" for i in range(BITMAP_LONGS)), "grams"])
+def bitmaps(grams: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A parity bitmap of two to four bits for each n-gram of a set; its length is a power of two.
+
+    The bits in which two bitmaps differ are at most the n-grams in which the sets differ.
+    """
+    sizes = np.diff(ends)
+    longs = 4 << np.ceil(np.log2(np.maximum(sizes / 128, 1))).astype(np.int64)
+    starts = np.cumsum(longs) - longs
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = starts[owner] * 64 + (mix(grams) % (longs[owner] * 64).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=int(longs.sum()) * 64).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays(pa.array(np.r_[starts, longs.sum()], pa.int32()), pa.array(np.packbits(odd).view(np.int64)))
 
-    bitmap = "".join(f"b{i} bigint, " for i in range(BITMAP_LONGS))
-    return docs.mapInArrow(listed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size bigint, {bitmap}grams array<bigint>")
 
+def apart(a: str, b: str) -> Column:
+    """In how many bits two bitmaps differ; the longer one is folded to the length of the other."""
+    def folded(bits: Column, other: Column) -> Column:
+        half = F.floor(F.size(bits) / 2).cast("int")
+        halves = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > F.size(other), halves).otherwise(bits)
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) whose sets are alike."""
-    small = sets.drop("grams")
+    differ = F.zip_with(folded(F.col(a), F.col(b)), folded(F.col(b), F.col(a)), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+
+
+def possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) whose sizes and bitmaps allow a link."""
     near = pairs.distinct()
     for side in "ab":
-        near = near.join(small.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in small.columns[1:])), side)
-    apart = sum((F.bit_count(F.col(f"a_b{i}").bitwiseXOR(F.col(f"b_b{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
-    near = near.where((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))).select("a", "b")
+        near = near.join(members.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"),
+                                        F.col("bits").alias(f"{side}_bits")), side)
+    low, high = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    near = near.where(100 * low >= percent * high)
+    return near.where((100 + percent) * apart("a_bits", "b_bits") <= (100 - percent) * (low + high)).select("a", "b")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs (a, b) whose whole sets are alike."""
     for side in "ab":
-        near = near.join(sets.select(F.col("doc_id").alias(side), F.col("grams").alias(f"{side}_grams")), side)
-    near = near.withColumn("both", F.size(F.array_intersect("a_grams", "b_grams")))
-    union = F.size("a_grams") + F.size("b_grams") - F.col("both")
-    return near.where(100 * F.col("both") >= percent * union).select("a", "b")
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches, "a_text"), "b_text"):
+            (left, left_ends), (right, right_ends) = (ngram_sets(texts(batch, f"{side}_text"), like.words) for side in "ab")
+            owner = np.concatenate([np.repeat(np.arange(len(batch)), np.diff(e)) for e in (left_ends, right_ends)])
+            grams = np.concatenate([left, right])
+            order = np.lexsort((grams, owner))
+            grams, owner = grams[order], owner[order]
+            twice = (grams[1:] == grams[:-1]) & (owner[1:] == owner[:-1])
+            both = np.bincount(owner[1:][twice], minlength=len(batch))
+            union = np.diff(left_ends) + np.diff(right_ends) - both
+            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= like.percent * union))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compared, f"a {kind}, b {kind}")
 
 
 def group_alike(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -241,9 +264,17 @@ def group_alike(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     shared = shared.join(nodes, "doc_id").select("signature", F.col("first").alias("node")).distinct()
     shared = written(shared.withColumn("low", F.min("node").over(bucket)).withColumn("high", F.max("node").over(bucket))
                      .where("low < high").drop("high"), "ngram-candidates")
-    sets = written(sets_of(docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]), like), "ngram-sets")
+    bits = (both.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"]))
+    bits = written(bits, "ngram-bitmaps")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        pairs = written(possible(pairs, bits, like.percent), "ngram-pairs")
+        needed = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ngram-needed")
+        whole = written(rows_with(docs, needed, "doc_id").dropDuplicates(["doc_id"]), "ngram-texts")
+        return written(confirmed(pairs, whole, like), "ngram-links")
 
-    links = written(linked(shared.where("node > low").select(F.col("low").alias("a"), F.col("node").alias("b")), sets, like.percent), "ngram-links")
+    links = links_of(shared.where("node > low").select(F.col("low").alias("a"), F.col("node").alias("b")))
     groups = components(links, "a", "b")
     placed = shared.join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     placed = written(placed.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
@@ -251,8 +282,7 @@ def group_alike(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     left, right = placed.alias("l"), placed.alias("r")
     rest = left.join(right, (F.col("l.signature") == F.col("r.signature")) & (F.col("l.node") < F.col("r.node"))
                      & (F.col("l.component") != F.col("r.component"))).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    more = linked(rest, sets, like.percent)
-    groups = components(links.union(more), "a", "b")
+    groups = components(links.union(links_of(rest)), "a", "b")
     return first_of.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 

@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanlake.session import join_path, work_folder
 
 # Text held by one step of a Python task; a longer single text is processed alone.
 SLICE_BYTES = 4 << 20
+# About 100 MB as a broadcast table of numbers.
+BROADCAST_KEYS = 4_000_000
 
 
 def source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +30,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_with(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``keys``, a written table of that one column.
+
+    Up to ``BROADCAST_KEYS`` keys are counted and broadcast, which spares ``df`` a shuffle; more are
+    joined by shuffling.
+    """
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return df.join(F.broadcast(keys) if few else keys, column, "left_semi")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of ``column``, so that memory stays bounded."""
     for batch in batches:
