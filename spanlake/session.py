@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     without one gets a fresh folder of its own.
     """
     current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return current  # setting it again would nest a new folder in it
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
