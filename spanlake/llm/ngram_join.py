@@ -36,7 +36,7 @@ from spanlake.llm.tables import rows_with, slices, source, texts, written
 from spanlake.operators.identity import components
 
 # Frequent n-grams that the order of signatures knows; others count as rare. Results do not depend on it.
-FREQUENT = 20_000
+FREQUENT = 100_000
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ def summaries(docs: DataFrame, like: Likeness) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.diff(ends)), pa.array(digests(grams, ends), pa.binary()),
                  bitmaps(grams, ends), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names=names)
             values, times = np.unique(grams, return_counts=True)
-            top = times >= max(4, n // 200)
+            top = times > 1
             often.update(dict(zip(values[top].view(np.int64).tolist(), times[top].tolist(), strict=True)))
             if len(often) > 4 * FREQUENT:
                 often = Counter(dict(often.most_common(FREQUENT)))
@@ -206,15 +206,18 @@ def apart(a: str, b: str) -> Column:
     return F.aggregate(differ, F.lit(0), lambda total, x: total + x)
 
 
+def _may_link(a_size: str, a_bits: str, b_size: str, b_bits: str, percent: int) -> Column:
+    low, high = F.least(a_size, b_size), F.greatest(a_size, b_size)
+    return (100 * low >= percent * high) & ((100 + percent) * apart(a_bits, b_bits) <= (100 - percent) * (low + high))
+
+
 def possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b) whose sizes and bitmaps allow a link."""
     near = pairs.distinct()
     for side in "ab":
         near = near.join(members.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_size"),
                                         F.col("bits").alias(f"{side}_bits")), side)
-    low, high = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
-    near = near.where(100 * low >= percent * high)
-    return near.where((100 + percent) * apart("a_bits", "b_bits") <= (100 - percent) * (low + high)).select("a", "b")
+    return near.where(_may_link("a_size", "a_bits", "b_size", "b_bits", percent)).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
@@ -279,9 +282,13 @@ def group_alike(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     placed = shared.join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     placed = written(placed.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
                      .where("low < high").drop("low", "high"), "ngram-undecided")
+    # The bitmaps decide inside the join, so pairs that cannot link are never made.
+    placed = placed.join(bits.withColumnRenamed("doc_id", "node"), "node")
     left, right = placed.alias("l"), placed.alias("r")
     rest = left.join(right, (F.col("l.signature") == F.col("r.signature")) & (F.col("l.node") < F.col("r.node"))
-                     & (F.col("l.component") != F.col("r.component"))).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+                     & (F.col("l.component") != F.col("r.component"))
+                     & _may_link("l.n_shingles", "l.bits", "r.n_shingles", "r.bits", like.percent))
+    rest = rest.select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     groups = components(links.union(links_of(rest)), "a", "b")
     return first_of.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
