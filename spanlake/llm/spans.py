@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-FOUND = "array<struct<start:int,kind:int,end:int,match:string>>"
+FOUND = "array<struct<start:int,kind:int,end:int,match:string,before:string>>"
+
+# Characters of context that a match keeps.
+BEFORE = 16
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,9 @@ def no_spans(kind: str = SPANS) -> Column:
 
 
 def with_matches(df: DataFrame, rules: Sequence[Rule], name: str = "matches") -> DataFrame:
-    """``df`` (text) with the places of all rules' matches: (start, kind, end, match), by start and kind.
+    """``df`` (text) with the places of all rules' matches: (start, kind, end, match, before), by start and kind.
 
-    ``kind`` is the rule's number. Matches of one rule do not overlap; those of several may.
+    ``kind`` is the rule's number, ``before`` the end of the text between the last match and this. Matches of one rule do not overlap; those of several may.
     A missing text has none. A column called ``name`` is replaced.
     """
     df = df.drop(name)
@@ -49,7 +52,8 @@ def with_matches(df: DataFrame, rules: Sequence[Rule], name: str = "matches") ->
         def step(state: Column, x: Column) -> Column:
             start = state["at"] + F.length(x["part"])
             end = start + F.length(x["match"])
-            span = F.struct(start.alias("start"), F.lit(i).alias("kind"), end.alias("end"), x["match"].alias("match"))
+            span = F.struct(start.alias("start"), F.lit(i).alias("kind"), end.alias("end"), x["match"].alias("match"),
+                            F.substring(x["part"], -BEFORE, BEFORE).alias("before"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
         spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), no_spans(FOUND).alias("spans")), step,

@@ -7,6 +7,7 @@ documents then add up the piece counts of their words.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,12 +23,13 @@ from spanlake.llm.word_sums import frequent_values, sum_values, word_counts
 def piece_counts(words: DataFrame, tokenizer: str) -> DataFrame:
     """``words`` (word, times) with the number of pieces of each as ``value``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
         encoder = Tokenizer.from_str(tokenizer)
         encoder.no_truncation()
         encoder.no_padding()
         for batch in batches:
-            found = encoder.encode_batch_fast([w.decode() for w in batch.column("word").to_pylist()], add_special_tokens=False)
-            yield batch.append_column("value", pa.array([float(len(e)) for e in found], pa.float64()))
+            found = [float(len(encoder.encode(w.decode(), add_special_tokens=False))) for w in batch.column("word").to_pylist()]
+            yield batch.append_column("value", pa.array(found, pa.float64()))
 
     return words.mapInArrow(counted, "word binary, times bigint, value double")
 
