@@ -80,6 +80,10 @@ class Lake:
         return self.path("_layers", layer)
 
 
+# Names the refresh that began last, whether or not it finished any layer.
+STARTED = "started"
+
+
 def _mark_done(spark: SparkSession, lake: Lake, layer: str, refresh_id: str) -> None:
     P.write_marker(spark, lake.marker(layer), refresh_id)
 
@@ -238,13 +242,14 @@ def refresh(
     """Runs Bronze, Silver, Gold and validation in order, stopping at the first failure.
 
     Input is delivered CSV files (all four layers) or source DataFrames (Bronze is skipped).
-    With ``resume`` the refresh recorded by the first layer's marker continues at the first
-    layer not completed for it. ``stop_after`` ends the refresh after that layer.
+    A new refresh records itself before it writes anything. With ``resume`` the refresh recorded
+    last continues at the first layer not completed for it, so markers of earlier refreshes count
+    for nothing. ``stop_after`` ends the refresh after that layer.
     """
     layers = list(LAYERS) if sources is None else [x for x in LAYERS if x != "bronze"]
     refresh_id = None
     if resume:
-        refresh_id = _done_for(spark, lake, layers[0])
+        refresh_id = _done_for(spark, lake, STARTED)
     skip = set()
     if refresh_id is not None:
         for layer in layers:
@@ -254,6 +259,7 @@ def refresh(
                 break
     else:
         refresh_id = f"refresh-{uuid.uuid4().hex}"
+        _mark_done(spark, lake, STARTED, refresh_id)
 
     ran: list[str] = []
     metrics: dict[str, int] = {}

@@ -107,7 +107,8 @@ def soft_delete_marks(
     """One row per id among previous and new current versions, deleted when no longer current.
 
     ``deleted_at`` is ``as_of`` for ids that stopped being current, NULL otherwise; an id
-    already marked deleted in ``prior_marks`` keeps its first deletion time.
+    already marked deleted in ``prior_marks`` keeps its first deletion time, and keeps its row
+    however many refreshes ago it stopped being current.
     """
     new = new_masters.groupBy("id").agg(F.min(S.ENTITY_KEY).alias("_new_key"), F.lit(True).alias("_in_new"))
     old = previous_masters.groupBy("id").agg(F.min(S.ENTITY_KEY).alias("_old_key"))
@@ -122,7 +123,9 @@ def soft_delete_marks(
         prior = prior_marks.where("is_deleted").select(F.col("id").alias("_p_id"), F.col("deleted_at").alias("_p_at"))
         marks = marks.join(prior, F.col("id") == F.col("_p_id"), "left")
         deleted_at = F.when(F.col("is_deleted"), F.coalesce(F.col("_p_at"), stamp))
-        return marks.select("id", S.ENTITY_KEY, "is_deleted", deleted_at.alias("deleted_at"))
+        now = marks.select("id", S.ENTITY_KEY, "is_deleted", deleted_at.alias("deleted_at"))
+        earlier = prior_marks.where("is_deleted").join(marks.select("id"), "id", "left_anti")
+        return now.unionByName(earlier.select(*now.columns))
     return marks.select("id", S.ENTITY_KEY, "is_deleted", F.when(F.col("is_deleted"), stamp).alias("deleted_at"))
 
 

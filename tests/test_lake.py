@@ -6,7 +6,7 @@ import os
 
 import edge_fixture as E
 import pytest
-from conftest import bag
+from row_bags import bag
 from pyspark.sql import functions as F
 
 from spanlake.operators import quality as Qy
@@ -128,3 +128,18 @@ def test_layer_samples_pick_lowest_ids(spark, odd_dir, scratch):
     lowest = sorted(r["id"] for r in st.periods.select("id").collect())[:3]
     assert sorted(r["id"] for r in got) == lowest
     assert os.path.isdir(os.path.join(scratch, "quarantine"))
+
+
+def test_resume_ignores_markers_of_an_earlier_refresh(spark, odd_dir, scratch, monkeypatch):
+    t = SourceTables(spark, odd_dir)
+    lake = L.Lake(scratch)
+    L.refresh(spark, lake, sources=(t.versions, t.periods), settings=SETTINGS)
+
+    def killed(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "silver_refine", killed)
+        with pytest.raises(RuntimeError):
+            L.refresh(spark, lake, sources=(t.versions, t.periods), settings=SETTINGS)
+    assert L.refresh(spark, lake, sources=(t.versions, t.periods), settings=SETTINGS, resume=True).ran == ["silver", "gold", "validate"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import bag, duckdb_rows
+from row_bags import bag, duckdb_rows
 from pyspark.sql import functions as F
 
 from spanlake.operators import versions as V
@@ -88,7 +88,9 @@ def test_soft_delete_keeps_first_deletion_time(spark):
     t2 = dt.datetime(2027, 2, 1, tzinfo=dt.timezone.utc)
     again = refresh.soft_delete_marks(new.unionByName(prev.where("id = 1")).where("id != 1"), new, t2, prior_marks=first)
     marks = {r["id"]: r for r in again.collect()}
-    assert 1 not in marks or marks[1]["deleted_at"] == rows[1][1]
+    assert marks[1]["deleted_at"] == rows[1][1]
+    later = refresh.soft_delete_marks(new.where("id != 1"), new.where("id != 1"), t2, prior_marks=again)
+    assert {r["id"]: r["deleted_at"] for r in later.collect()}[1] == rows[1][1]
     third = refresh.soft_delete_marks(prev, new.where("id = 3"), t2, prior_marks=first)
     m3 = {r["id"]: r for r in third.collect()}
     assert m3[1]["deleted_at"] == rows[1][1]
@@ -132,14 +134,14 @@ def test_identity_links_equal_union_find(spark, odd_dir):
 
 
 def test_identity_links_long_chain(spark):
-    # A chain of 12 book numbers linked pairwise needs several propagation rounds.
+    # A chain of 300 book numbers linked pairwise is one group.
     pairs = []
-    for i in range(12):
-        pairs.append((f"k{i:02d}", i))
-        pairs.append((f"k{i:02d}", i + 1))
+    for i in range(300):
+        pairs.append((f"k{i:03d}", i))
+        pairs.append((f"k{i:03d}", i + 1))
     pairs.append(("lonely", None))
     edges = spark.createDataFrame(pairs, "so_so_bhxh string, nld_id bigint")
-    got = {r[0]: (r[1], r[2]) for r in connected_groups(edges, "so_so_bhxh", "nld_id", checkpoint_every=2).collect()}
+    got = {r[0]: (r[1], r[2]) for r in connected_groups(edges, "so_so_bhxh", "nld_id").collect()}
     assert got == _union_find(pairs)
 
 

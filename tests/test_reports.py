@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_bag
+from row_bags import assert_same_bag
 
 from spanlake.plans import current, reporting
 from spanlake.plans import sql_definitions as Q

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from conftest import bag
+from row_bags import bag
 
 from spanlake.operators import versions as V
 from spanlake.operators.reports import monthly_report
