@@ -1,10 +1,9 @@
 """Salary text cleaning and validation.
 
 The cleaned amount is the text without surrounding spaces and thousands commas, read as a
-``decimal(18,2)`` rounded half up (NULL when it is not a number or needs more than 16 integer
-digits). A salary is *accepted* only when it is absent, or an unsigned plain decimal (digits,
-optionally a dot and more digits) whose value fits: signs, exponents and a bare leading dot
-read as numbers but are rejected.
+``decimal(18,2)`` rounded half up. It has a value when it is a plain decimal (digits, optionally a
+dot and more digits), signed or not, of at most 16 integer digits; exponents and a bare leading dot
+give NULL. A salary is *accepted* only when it is absent or has a value without a sign.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from spanlake.schema import AMOUNT_TYPE
 
-# Unsigned plain decimal; \z so that a trailing newline does not pass.
+# Plain decimals; \z so that a trailing newline does not pass.
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,9 +28,10 @@ def amount_text(raw: Column | str) -> Column:
 
 
 def amount_value(raw: Column | str) -> Column:
-    """The cleaned text read as ``decimal(18,2)``, rounded half up; NULL when it does not read
-    as a number (blank, junk) or does not fit 16 integer digits."""
-    return amount_text(raw).try_cast(AMOUNT_TYPE)
+    """The cleaned text read as ``decimal(18,2)``, rounded half up; NULL when it is not a plain
+    decimal with an optional sign (blank, junk, ``1e6``, ``.5``) or does not fit 16 integer digits."""
+    t = amount_text(raw)
+    return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast(AMOUNT_TYPE))
 
 
 def amount_is_valid(raw: Column | str) -> Column:

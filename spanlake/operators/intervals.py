@@ -34,6 +34,7 @@ from spanlake.functions.months import month_index, month_label
 LO = "_lo"
 HI = "_hi"
 MONTH = "_m"
+BEFORE = "_before"
 
 
 def with_month_range(df: DataFrame, start: str = S.START, end: str = S.END) -> DataFrame:
@@ -100,14 +101,6 @@ def islands(df: DataFrame, keys: Sequence[str], lo: str = LO, hi: str = HI, *, d
     return numbered.groupBy(*keys, "_island").agg(F.min(LO).alias(LO), F.max(HI).alias(HI)).drop("_island")
 
 
-def _events(df: DataFrame, by: Sequence[str], deltas: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """Two events per row: at ``_lo`` the first value of each delta, at ``_hi + 1`` the second."""
-    names = list(deltas)
-    start = F.struct(F.col(LO).alias(MONTH), *[deltas[n][0].alias(n) for n in names])
-    stop = F.struct((F.col(HI) + 1).alias(MONTH), *[deltas[n][1].alias(n) for n in names])
-    return df.select(*by, F.explode(F.array(start, stop)).alias("_e")).select(*by, "_e.*")
-
-
 # Measures the sweep can produce, each a running sum of one delta column.
 ADDITIVE = ("rows", "total", "pos_sum", "pos_cnt")
 DISTINCT = ("people", "units", "zero_people")
@@ -157,6 +150,16 @@ def tagged_spans(
     )
 
 
+def with_covered_before(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds ``_before``: how far the earlier spans of the same ``(by, kind, key)`` reach, or NULL.
+
+    In order of their starts, the months of a span after ``_before`` are those that no earlier span
+    covers. :func:`tagged_spans` has made spans distinct, which bounds every window.
+    """
+    w = Window.partitionBy(*by, "kind", "key").orderBy(LO, HI).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn(BEFORE, F.max(HI).over(w))
+
+
 def coverage_sweep(
     cov: DataFrame,
     by: Sequence[str] = (),
@@ -180,49 +183,28 @@ def coverage_sweep(
     Plan: ``cov`` is read once. Each row is tagged with the kinds it feeds (``rows`` for the
     additive measures, and one tag per distinct measure with its key), then one aggregate on
     ``(by, kind, key, lo, hi)`` combines rows map-side: additive sums keep their multiplicity,
-    distinct kinds become distinct spans. Spans then go through one island window partitioned
-    by ``(by, kind, key)``; additive groups turn into deltas directly.
+    distinct kinds become distinct spans. All kinds pass one window that tells which months of a
+    span are new to its key, and one aggregate of the changes per month; nothing branches.
     """
     by = list(by)
-    dec_zero = F.lit(0).cast(S.AMOUNT_TYPE)
     additive = [m for m in ADDITIVE if m in measures or m == "rows"]
     distinct = [m for m in DISTINCT if m in measures]
     all_cols = additive + distinct
 
-    grouped = tagged_spans(cov, by, distinct, person=person, unit=unit, amount=amount)
-
-    def pad(present: dict[str, tuple[Column, Column]]) -> dict[str, tuple[Column, Column]]:
-        zero = F.lit(0).cast("bigint")
-        out = {}
-        for name in all_cols:
-            if name in present:
-                out[name] = present[name]
-            elif name in ("total", "pos_sum"):
-                out[name] = (dec_zero.cast("decimal(28,2)"), dec_zero.cast("decimal(28,2)"))
-            else:
-                out[name] = (zero, zero)
-        return out
-
-    rows = grouped.where(F.col("kind") == "rows")
-    row_deltas = {
-        "rows": (F.col("n"), -F.col("n")),
-        "total": (F.col("total"), -F.col("total")),
-        "pos_sum": (F.col("pos_sum"), -F.col("pos_sum")),
-        "pos_cnt": (F.col("pos_cnt"), -F.col("pos_cnt")),
-    }
-    parts = [_events(rows, by, pad({k: v for k, v in row_deltas.items() if k in additive}))]
-    if distinct:
-        spans = grouped.where(F.col("kind") != "rows")
-        isl = islands(spans, by + ["kind", "key"], distinct=False)
-        one = F.lit(1).cast("bigint")
-        kind_deltas = {name: (F.when(F.col("kind") == name, one).otherwise(0).cast("bigint"),
-                              F.when(F.col("kind") == name, -one).otherwise(0).cast("bigint")) for name in distinct}
-        parts.append(_events(isl, by, pad(kind_deltas)))
-
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
-    deltas = events.groupBy(*by, MONTH).agg(*[F.sum(c).alias(c) for c in all_cols])
+    spans = with_covered_before(tagged_spans(cov, by, distinct, person=person, unit=unit, amount=amount), by)
+    first = F.when(F.col("kind") == "rows", F.col(LO)).otherwise(F.greatest(LO, F.col(BEFORE) + 1))
+    spans = spans.withColumn("_first", first).where(F.col("_first") <= F.col(HI))
+    changes = spans.select("*", F.explode(F.array(
+        F.struct(F.col("_first").alias(MONTH), F.lit(True).alias("_starts")),
+        F.struct((F.col(HI) + 1).alias(MONTH), F.lit(False).alias("_starts")),
+    )).alias("_change")).select("*", "_change.*")
+    # Sums are 0 in the tags of distinct kinds.
+    size = {"rows": F.when(F.col("kind") == "rows", F.col("n")).otherwise(0)}
+    size |= {m: F.col(m) for m in additive if m != "rows"}
+    size |= {m: F.when(F.col("kind") == m, 1).otherwise(0).cast("bigint") for m in distinct}
+    deltas = changes.groupBy(*by, MONTH).agg(
+        *[F.sum(F.when(F.col("_starts"), c).otherwise(-c)).alias(m) for m, c in size.items()]
+    )
     w = Window.partitionBy(*by).orderBy(MONTH) if by else Window.orderBy(MONTH)
     running = deltas.select(
         *by,

@@ -102,6 +102,11 @@ def count_where(df: DataFrame, cond: Column, name: str = "violations") -> DataFr
     return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias(name))
 
 
+def any_violation(df: DataFrame, cond: Column) -> DataFrame:
+    """One row ``found``: whether any row satisfies ``cond``; stops at the first one."""
+    return df.where(cond).limit(1).agg((F.count(F.lit(1)) > 0).alias("found"))
+
+
 def orphan_children(children: DataFrame, parents: DataFrame, *, parent_id: str = S.PARENT_ID, id_col: str = S.ID) -> DataFrame:
     """Children whose parent id is NULL or matches no parent (a left anti-join).
 

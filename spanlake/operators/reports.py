@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spanlake import schema as S
 from spanlake.functions.months import month_label, year_label
 from spanlake.operators.intervals import (
+    BEFORE,
     HI,
     LO,
     MONTH,
@@ -23,6 +24,7 @@ from spanlake.operators.intervals import (
     islands,
     tagged_spans,
     mean_half_up,
+    with_covered_before,
 )
 
 YEAR = "_y"
@@ -111,34 +113,23 @@ def yearly_report(cov: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     the total and mean are over row-months (a 12-month row adds its amount 12 times). A NULL
     ``by`` value forms its own group.
 
-    Plan: coverage is read once into tagged spans. Row sums are spread over the years their
-    month range touches, weighted by the months inside each year; distinct kinds become month
-    islands, widened to years and merged again, then counted with a sweep over years.
+    Plan: coverage is read once into tagged spans. Every span is spread over the years it touches:
+    row sums weighted by the months inside each year, and for distinct kinds only the years that
+    no earlier span of the same key touches. One aggregate then gives all measures.
     """
     by = list(by)
     distinct = ["people", "zero_people"] + ([] if "unit" in by else ["units"])
-    grouped = tagged_spans(cov, by, distinct)
-    rows = grouped.where(F.col("kind") == "rows")
-    years = rows.select("*", F.explode(F.sequence(F.floor(F.col(LO) / 12), F.floor(F.col(HI) / 12))).alias(YEAR))
+    spans = with_covered_before(tagged_spans(cov, by, distinct), by)
+    year = {c: F.floor(F.col(c) / 12) for c in (LO, HI, BEFORE)}
+    first = F.when(F.col("kind") == "rows", year[LO]).otherwise(F.greatest(year[LO], year[BEFORE] + 1))
+    spans = spans.withColumns({"_first": first, "_last": year[HI]}).where("_first <= _last")
+    years = spans.select("*", F.explode(F.sequence("_first", "_last")).alias(YEAR))
     inside = (F.least(F.col(HI), F.col(YEAR) * 12 + 11) - F.greatest(F.col(LO), F.col(YEAR) * 12) + 1).cast("bigint")
-    sums = years.groupBy(*by, YEAR).agg(
-        F.sum(F.col("total") * inside).alias("total"),
-        F.sum(F.col("pos_sum") * inside).alias("pos_sum"),
-        F.sum(F.col("pos_cnt") * inside).alias("pos_cnt"),
+    # Sums are 0 in the tags of distinct kinds.
+    out = years.groupBy(*by, YEAR).agg(
+        *[F.sum(F.col(c) * inside).alias(c) for c in ("total", "pos_sum", "pos_cnt")],
+        *[F.count_if(F.col("kind") == k).alias(k) for k in distinct],
     )
-    spans = grouped.where(F.col("kind") != "rows")
-    month_isl = islands(spans, by + ["kind", "key"], distinct=False)
-    year_spans = month_isl.select(*by, "kind", "key", F.floor(F.col(LO) / 12).alias("_ylo"), F.floor(F.col(HI) / 12).alias("_yhi"))
-    year_isl = islands(year_spans, by + ["kind", "key"], lo="_ylo", hi="_yhi", distinct=False)
-    counts = _year_counts(year_isl, by + ["kind"], "n")
-    wide = counts.groupBy(*[F.col(c).alias(f"_w_{c}") for c in by], F.col(YEAR).alias("_w_y")).agg(*[
-        F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(k) for k in distinct
-    ])
-    cond = F.col(YEAR) == F.col("_w_y")
-    for c in by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
-    # Both sides hold one row per group and year; a group with rows always has a person or not.
-    out = sums.join(wide, cond, "left").fillna(0, subset=distinct)
     cols = [F.format_string("%04d", F.col(YEAR).cast("int")).alias(S.REPORT_YEAR)]
     cols += [F.col(c).alias(S.UNIT if c == "unit" else c) for c in by]
     cols.append(F.col("people").alias("SO_NGUOI_THAM_GIA"))

@@ -16,6 +16,8 @@ Plan notes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -27,10 +29,11 @@ from spanlake.functions.times import version_time
 
 FLAG_COLUMNS = ["_valid_TU_THANG", "_valid_DEN_THANG", "_valid_period_range", "_valid_MUC_LUONG"]
 RAW_COLUMNS = ["_raw_tu_thang", "_raw_den_thang", "_raw_muc_luong"]
+PARENTS = "_parents"
 
 
-# Wide payload columns: versions are tie-broken on their MD5, so the ranking shuffle carries
-# 32 characters instead of the payload (up to 20,000 characters).
+# Wide payload columns: versions are tie-broken on their MD5, so ranking compares 32 characters, not
+# payloads. Where full versions are returned, the shuffle still carries the payload of each task's best.
 WIDE_COLUMNS = ("raw_response",)
 
 
@@ -124,37 +127,37 @@ def link_to_current(
     parent_id: str = S.PARENT_ID,
     id_col: str = S.ID,
     owner: str = S.OWNER,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``_is_current`` and ``_owner_matches`` to every child, one output row per input row.
 
     ``_is_current``: some current version has the child's parent id.
     ``_owner_matches``: some current version with that id has the child's owner, two NULLs
-    being equal. Both joins are keyed on the parent id, so they share one partitioning.
-    Children with a NULL parent id cannot match and bypass the joins, so however many there
-    are they never pile up in the one partition a NULL join key hashes to.
+    being equal. With ``carry``, ``_parents`` lists these columns of every current version with
+    the id (NULL if there is none), so that reports need no second join.
+
+    Current versions are gathered by id first (rarely more than one), so the children meet them in
+    one join keyed on the parent id. Children with a NULL parent id cannot match and bypass it, so
+    however many there are they never pile up in the one partition a NULL join key hashes to.
     """
-    ids = current.select(F.col(id_col).alias("_cur_id")).distinct()
-    pairs = current.select(F.col(id_col).alias("_pair_id"), F.col(owner).alias("_pair_owner")).distinct()
-    keyed = children.where(F.col(parent_id).isNotNull())
-    # The owner test is written as coalesce(a = b, both NULL) rather than a <=> b: same meaning,
-    # but not an equi-join key, so both joins are keyed on the parent id alone and the children
-    # are shuffled once for the two of them. Pairs are distinct, so at most one pair matches.
-    same_owner = F.coalesce(
-        F.col(owner) == F.col("_pair_owner"), F.col(owner).isNull() & F.col("_pair_owner").isNull()
-    )
-    linked = keyed.join(ids, F.col(parent_id) == F.col("_cur_id"), "left").join(
-        pairs, (F.col(parent_id) == F.col("_pair_id")) & same_owner, "left"
+    parents = current.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_cur_id")).agg(
+        F.collect_list(F.struct(F.col(owner).alias("_owner"), *carry)).alias(PARENTS)
     )
+    linked = children.where(F.col(parent_id).isNotNull()).join(parents, F.col(parent_id) == F.col("_cur_id"), "left")
     linked = linked.withColumns(
         {
             "_is_current": F.col("_cur_id").isNotNull(),
-            "_owner_matches": F.col("_pair_id").isNotNull(),
+            "_owner_matches": F.coalesce(
+                F.exists(PARENTS, lambda p: p["_owner"].eqNullSafe(F.col(owner))), F.lit(False)
+            ),
         }
-    ).drop("_cur_id", "_pair_id", "_pair_owner")
+    ).drop("_cur_id")
     unlinked = children.where(F.col(parent_id).isNull()).withColumns(
-        {"_is_current": F.lit(False), "_owner_matches": F.lit(False)}
+        {PARENTS: F.lit(None).cast(parents.schema[PARENTS].dataType), "_is_current": F.lit(False),
+         "_owner_matches": F.lit(False)}
     )
-    return linked.unionByName(unlinked)
+    both = linked.unionByName(unlinked)
+    return both if carry else both.drop(PARENTS)
 
 
 def owner_match(children: DataFrame, current: DataFrame, **roles: str) -> DataFrame:
@@ -211,17 +214,20 @@ def classify_children(
     children: DataFrame,
     current: DataFrame,
     reporting_year: int,
+    *,
+    carry: Sequence[str] = (),
     **roles: str,
 ) -> DataFrame:
     """Every child with cleaned values, the four flags and ``_quarantine_reason``.
 
     The reason is the first that applies: ``MASTER_NOT_CURRENT`` (NULL or superseded or
     missing parent), ``NLD_ID_MISMATCH`` (owner differs from the current version's),
-    ``INVALID_VALUE`` (a flag is false or NULL). Valid children have no reason.
+    ``INVALID_VALUE`` (a flag is false or NULL). Valid children have no reason. ``carry``: see
+    :func:`link_to_current`.
     """
     link_roles = {k: v for k, v in roles.items() if k in ("parent_id", "id_col", "owner")}
     value_roles = {k: v for k, v in roles.items() if k in ("start", "end", "amount")}
-    linked = link_to_current(children, current, **link_roles)
+    linked = link_to_current(children, current, carry=carry, **link_roles)
     cleaned = with_clean_values(linked, reporting_year, **value_roles)
     reason = (
         F.when(~F.col("_is_current"), F.lit(S.MASTER_NOT_CURRENT))
@@ -249,6 +255,19 @@ def quarantine_children(classified: DataFrame, child_columns: list[str]) -> Data
     )
 
 
+def silver_with_parents(
+    classified: DataFrame, child_columns: Sequence[str], parent_columns: dict[str, str]
+) -> DataFrame:
+    """Valid children with columns of their current version (name -> name in the result).
+
+    ``classified`` carries these columns. A child whose id several current versions share appears
+    once per version; a child column with the name of an added one is replaced.
+    """
+    own = [c for c in child_columns if c not in parent_columns.values()]
+    rows = classified.where(F.col("_quarantine_reason").isNull()).select(*own, F.explode(PARENTS).alias("_parent"))
+    return rows.select(*own, *(F.col(f"_parent.{c}").alias(name) for c, name in parent_columns.items()))
+
+
 def split_valid(linked_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits children of current versions on the four flags: ``(valid, invalid)``.
 

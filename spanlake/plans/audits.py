@@ -6,7 +6,7 @@ Each function takes ``(spark, source_dir)`` and returns the check's rows; use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake import schema as S
@@ -117,6 +117,13 @@ def lake_checks(silver_periods: DataFrame, silver_masters: DataFrame, report: Da
     })
 
 
+def require_clean(checks: list[Row]) -> None:
+    """Fails with the counts of all collected ``check, violations`` rows if any is not 0."""
+    if any(r["violations"] for r in checks):
+        detail = ", ".join(f"{r['check']}={r['violations']}" for r in checks)
+        raise Qy.CheckFailed(f"lake validation failed: {detail}")
+
+
 def checks_as_row(checks: DataFrame) -> DataFrame:
     """The four checks side by side with their sum ``ERROR_ROWS``."""
     wide = checks.groupBy().pivot("check", ["period_order", "report_grain", "unique_entity", "no_orphans"]).agg(
@@ -160,16 +167,18 @@ def silver_owner_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lake_check_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four lake checks side by side with their total as the error count."""
+    """The four lake checks side by side with their total as the error count; fails unless it is 0."""
     st = _state(spark, source_dir)
     report = monthly_report(state_coverage(st))
-    return checks_as_row(lake_checks(st.periods, st.silver_masters, report))
+    checks = lake_checks(st.periods, st.silver_masters, report).collect()
+    require_clean(checks)
+    return checks_as_row(spark.createDataFrame(checks, "check string, violations bigint"))
 
 
 def quarantine_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined periods per reason, Silver periods, and whether they add up to the input."""
     t = SourceTables(spark, source_dir)
-    st = refine(t.versions, t.periods, SETTINGS)
+    st = refine(t.versions, t.periods, SETTINGS, link_only=True)
     return reason_counts(st.classified, t.periods)
 
 

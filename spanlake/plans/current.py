@@ -126,12 +126,13 @@ def layer_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the three Silver tables with their table name and layer label."""
     t = SourceTables(spark, source_dir)
     st = refine(t.versions, t.periods, SETTINGS, link_only=True)
-    parts = [
-        st.silver_masters.select(F.lit("silver_masters").alias("table_name"), "id", "layer"),
-        st.periods.select(F.lit("silver_periods").alias("table_name"), "id", "layer"),
-        V.relabel_layer(st.quarantine, S.QUARANTINE).select(F.lit("quarantine").alias("table_name"), "id", "layer"),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    valid = F.col("_quarantine_reason").isNull()
+    periods = st.classified.select(
+        F.when(valid, "silver_periods").otherwise("quarantine").alias("table_name"),
+        "id",
+        F.when(valid, S.SILVER).otherwise(S.QUARANTINE).alias("layer"),
+    )
+    return st.silver_masters.select(F.lit("silver_masters").alias("table_name"), "id", "layer").unionByName(periods)
 
 
 def silver_periods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def periods_with_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid current periods with the person key of their current version."""
     t = SourceTables(spark, source_dir)
     st = refine(t.versions, t.periods, SETTINGS, link_only=True)
-    return report_rows(st.periods, st.masters).select(
+    return report_rows(st).select(
         "id", "master_id", "so_so_bhxh", "tu_thang", "den_thang", "ma_don_vi", "muc_luong"
     )
 
@@ -160,7 +161,7 @@ def reporting_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t = SourceTables(spark, source_dir)
     st = refine(t.versions, t.periods, SETTINGS, link_only=True)
-    rows = report_rows(st.periods, st.masters, extra={"nld_id": "worker_id", "created_at": "version_created_at"})
+    rows = report_rows(st, extra={"nld_id": "worker_id", "created_at": "version_created_at"})
     view = rows.select(
         "id", "master_id", "so_so_bhxh", "worker_id", "version_created_at", "tu_thang", "den_thang", "ma_don_vi", "muc_luong"
     )

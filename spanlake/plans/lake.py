@@ -30,7 +30,7 @@ from spanlake.operators import quality as Qy
 from spanlake.operators import reports as R
 from spanlake.operators.versions import classify_children, quarantine_children, silver_children
 from spanlake.plans import audits
-from spanlake.plans.state import coverage, refine
+from spanlake.plans.state import coverage, refine, state_coverage
 from spanlake.session import RunSettings, join_path, work_folder
 from spanlake.sources import csv_files as C
 from spanlake.sources import parquet as P
@@ -209,10 +209,7 @@ def validate_lake(spark: SparkSession, lake: Lake) -> DataFrame:
     masters = spark.read.parquet(lake.silver_versions)
     report = spark.read.parquet(lake.report)
     rows = audits.lake_checks(silver, masters, report).collect()
-    total = sum(int(r["violations"]) for r in rows)
-    if total:
-        detail = ", ".join(f"{r['check']}={r['violations']}" for r in rows)
-        raise Qy.CheckFailed(f"lake validation failed: {detail}")
+    audits.require_clean(rows)
     return spark.createDataFrame(rows, "check string, violations bigint")
 
 
@@ -392,7 +389,7 @@ def resumed_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def published_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages, audits and publishes a new monthly report; returns the published one."""
     t = SourceTables(spark, source_dir)
-    st = refine(t.versions, t.periods, SETTINGS)
+    st = refine(t.versions, t.periods, SETTINGS, link_only=True)
     root = work_folder(spark, "publish")
     out = staged_report_publish(spark, st.periods, st.masters, root)
     return out.orderBy(S.REPORT_MONTH)
@@ -432,8 +429,7 @@ def layer_table_samples(spark: SparkSession, source_dir: str, n: int = 5) -> Dat
 def report_by_year_folders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employer report written with one folder per year, read back."""
     t = SourceTables(spark, source_dir)
-    st = refine(t.versions, t.periods, SETTINGS)
-    units = R.unit_report(coverage(st.periods, st.masters))
+    units = R.unit_report(state_coverage(refine(t.versions, t.periods, SETTINGS, link_only=True)))
     path = join_path(work_folder(spark, "by-year"), "unit_report")
     back = write_report_by_year(spark, units, path)
     return back.select(

@@ -65,8 +65,10 @@ def merge_later_extract(
     changed_ids = only_new.select("id").unionByName(only_old.select("id")).distinct().withColumnRenamed("id", "_chg")
 
     cols = list(previous.period_columns)
-    prev = previous.classified
-    kept = prev.join(changed_ids, F.col("master_id") == F.col("_chg"), "left_anti")
+    prev = previous.classified.drop(V.PARENTS)
+    # A NULL parent id never changes; kept out of the join, such rows do not meet in one partition.
+    kept = prev.where("master_id IS NOT NULL").join(changed_ids, F.col("master_id") == F.col("_chg"), "left_anti")
+    kept = kept.unionByName(prev.where("master_id IS NULL"))
     relink = prev.join(changed_ids, F.col("master_id") == F.col("_chg"), "left_semi").drop("_quarantine_reason")
     relinked = V.link_to_current(relink, masters)
     reason = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.operators import intervals as I
+from spanlake.operators import quality as Qy
 from spanlake.operators import reports as R
 from spanlake.plans.state import refine, state_coverage
 from spanlake.session import RunSettings
@@ -130,9 +131,7 @@ def first_report_months(spark: SparkSession, source_dir: str, n: int = 20) -> Da
 
 def period_order_found(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether any Silver period starts after it ends; stops at the first one found."""
-    silver = _state(spark, source_dir).periods
-    hit = silver.where(F.col("tu_thang") > F.col("den_thang")).limit(1)
-    return hit.agg(F.count(F.lit(1)).alias("_n")).select((F.col("_n") > 0).alias("found"))
+    return Qy.any_violation(_state(spark, source_dir).periods, F.col("tu_thang") > F.col("den_thang"))
 
 
 def unit_participation_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

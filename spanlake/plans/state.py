@@ -53,22 +53,27 @@ def refine(
     if link_only:
         versions = versions.select(*LINK_COLUMNS)
     masters = V.latest_per_key(versions)
-    classified = V.classify_children(periods, masters, settings.reporting_year)
+    classified = V.classify_children(periods, masters, settings.reporting_year, carry=LINK_COLUMNS)
     return CurrentState(masters=masters, classified=classified, period_columns=tuple(periods.columns))
 
 
-def report_rows(silver_periods: DataFrame, silver_masters: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
-    """Silver periods joined to every Silver master with their id: the rows reports count."""
-    return V.with_entity_key(silver_periods, silver_masters, extra=extra)
+def report_rows(state: CurrentState, extra: dict[str, str] | None = None) -> DataFrame:
+    """Silver periods with the person key of their current version: the rows reports count.
+
+    ``state`` comes from :func:`refine`, whose one join has brought the key along; ``extra`` adds
+    other ``LINK_COLUMNS`` under new names.
+    """
+    return V.silver_with_parents(state.classified, state.period_columns, {S.ENTITY_KEY: S.ENTITY_KEY, **(extra or {})})
 
 
 def coverage(silver_periods: DataFrame, silver_masters: DataFrame) -> DataFrame:
-    """The coverage frame of the report rows (person, unit, amount, month range)."""
-    return coverage_frame(report_rows(silver_periods, silver_masters))
+    """The coverage frame (person, unit, amount, month range) of stored Silver tables."""
+    return coverage_frame(V.with_entity_key(silver_periods, silver_masters))
 
 
 def state_coverage(state: CurrentState) -> DataFrame:
-    return coverage(state.periods, state.masters)
+    """The coverage frame of a state made by :func:`refine`."""
+    return coverage_frame(report_rows(state))
 
 
 def union_extracts(first: DataFrame, later: DataFrame) -> DataFrame:
