@@ -6,7 +6,7 @@ Each function takes ``(spark, source_dir)`` and returns the check's rows; use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake import schema as S
