@@ -254,7 +254,10 @@ def group_alike(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     frequent, counts = top["gram"].to_numpy().view(np.uint64), top["times"].to_numpy()
     order = np.argsort(frequent)
     members = both.where("gram is null").select("doc_id", "n_shingles", "set_key")
-    firsts = members.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    # Written, so that the join below has an exchange of its own and a large group of copies can be split.
+    firsts = written(members.where("set_key is not null").groupBy("set_key")
+                     .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                     .where("copies > 1").select("set_key", "first"), "ngram-copies")
     first_of = written(members.join(firsts, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "ngram-members")
 
