@@ -1,9 +1,9 @@
 """Salary text cleaning and validation.
 
-The cleaned amount is the text without surrounding spaces and thousands commas, read as a
-``decimal(18,2)`` rounded half up. It has a value when it is a plain decimal (digits, optionally a
-dot and more digits), signed or not, of at most 16 integer digits; exponents and a bare leading dot
-give NULL. A salary is *accepted* only when it is absent or has a value without a sign.
+The cleaned amount is the text without surrounding white space and thousands commas, read as a
+``decimal(18,2)`` rounded half away from zero. Reading takes every form of a number: a sign, an
+exponent and a leading point are part of it. A salary is *accepted* only when it is absent or an
+unsigned plain decimal, so a value may exist for a salary that is not accepted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from spanlake.schema import AMOUNT_TYPE
 
 # Plain decimals; \z so that a trailing newline does not pass.
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,10 +28,12 @@ def amount_text(raw: Column | str) -> Column:
 
 
 def amount_value(raw: Column | str) -> Column:
-    """The cleaned text read as ``decimal(18,2)``, rounded half up; NULL when it is not a plain
-    decimal with an optional sign (blank, junk, ``1e6``, ``.5``) or does not fit 16 integer digits."""
+    """The cleaned text read as ``decimal(18,2)``: ``1e6`` is 1000000.00 and ``.5`` is 0.50.
+
+    NULL when the text is missing, blank, not one number, or does not fit 16 integer digits.
+    """
     t = amount_text(raw)
-    return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast(AMOUNT_TYPE))
+    return F.when(t.rlike(NUMBER), F.regexp_replace(t, r"\s", "").try_cast(AMOUNT_TYPE))
 
 
 def amount_is_valid(raw: Column | str) -> Column:

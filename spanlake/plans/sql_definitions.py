@@ -40,7 +40,8 @@ p1 AS (
     tu_thang AS _raw_tu_thang, den_thang AS _raw_den_thang, muc_luong AS _raw_muc_luong,
     CASE WHEN ends_with(_t1, '.0') THEN left(_t1, length(_t1) - 2) ELSE _t1 END AS _c1,
     CASE WHEN ends_with(_t2, '.0') THEN left(_t2, length(_t2) - 2) ELSE _t2 END AS _c2,
-    CASE WHEN regexp_full_match(_a, '[+-]?[0-9]+(\.[0-9]+)?') THEN try_cast(_a AS DECIMAL(18,2)) END AS _amt,
+    CASE WHEN regexp_full_match(_a, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN try_cast(trim(_a, e' \t\n\r\f\x0B') AS DECIMAL(18,2)) END AS _amt,
     muc_luong IS NULL OR (regexp_full_match(_a, '[0-9]+(\.[0-9]+)?')
                           AND try_cast(_a AS DECIMAL(18,2)) IS NOT NULL) AS _valid_MUC_LUONG
   FROM p0

@@ -42,9 +42,11 @@ def test_month_is_valid(spark, month, valid):
 @pytest.mark.parametrize(
     "raw, value, valid",
     [("1,000", "1000.00", True), ("1,5", "15.00", True), ("2000.505", "2000.51", True), ("abc", None, False),
-     ("-5", "-5.00", False), ("1e3", None, False), (".5", None, False), ("+2.5", "2.50", False), ("   ", None, False), ("", None, False),
+     ("-5", "-5.00", False), ("1e3", "1000.00", False), (".5", "0.50", False), ("+2.5", "2.50", False), ("   ", None, False), ("", None, False),
      (None, None, True), (" 0 ", "0.00", True), ("5.200.000", None, False), ("9999999999999999.99", "9999999999999999.99", True),
-     ("99999999999999999", None, False), ("9999999999999999.995", None, False), ("5000\n", None, False)],
+     ("99999999999999999", None, False), ("9999999999999999.995", None, False), ("5000\n", "5000.00", False),
+     ("-5000000", "-5000000.00", False), ("1e6", "1000000.00", False), ("\t5\n", "5.00", False), ("1E-3", "0.00", False),
+     ("-0.005", "-0.01", False), ("1e16", None, False), ("1e9999", None, False), ("1 2", None, False), ("e5", None, False), (".", None, False)],
 )
 def test_amounts(spark, raw, value, valid):
     got = _one(spark, raw, amount_value)
