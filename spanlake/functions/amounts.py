@@ -15,6 +15,7 @@ from spanlake.schema import AMOUNT_TYPE
 
 # Plain decimals; \z so that a trailing newline does not pass.
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+SPACES = " \t\n\x0b\f\r"
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
 
 
@@ -24,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def amount_text(raw: Column | str) -> Column:
     """Raw text without surrounding spaces and without any comma (so ``1,5`` reads as ``15``)."""
-    return F.regexp_replace(F.trim(_col(raw)), ",", "")
+    return F.replace(F.trim(_col(raw)), F.lit(","), F.lit(""))
 
 
 def amount_value(raw: Column | str) -> Column:
@@ -33,7 +34,7 @@ def amount_value(raw: Column | str) -> Column:
     NULL when the text is missing, blank, not one number, or does not fit 16 integer digits.
     """
     t = amount_text(raw)
-    return F.when(t.rlike(NUMBER), F.regexp_replace(t, r"\s", "").try_cast(AMOUNT_TYPE))
+    return F.when(t.rlike(NUMBER), F.btrim(t, F.lit(SPACES)).try_cast(AMOUNT_TYPE))
 
 
 def amount_is_valid(raw: Column | str) -> Column:

@@ -1,45 +1,44 @@
-"""Comparing two extracts of the same source: rows sent again unchanged.
+"""Comparing extracts of the same source: rows sent again unchanged.
 
-A later extract may repeat rows of the first one exactly. These operators find or drop such
-rows by comparing every column, two NULLs being equal.
+Two rows are the same when all their columns are, two NULLs being equal. Rows are told apart by a
+digest over all columns, so a comparison shuffles 16 bytes a row, never a payload.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DIGEST = "_row_digest"
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits over the named columns in order. Hashes skip NULLs, so which values are NULL is hashed too."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.array(F.xxhash64(missing, *columns), F.xxhash64(F.lit(1), missing, *columns))
+
 
-def _all_columns_match(left_cols: list[str], prefix: str):
-    cond = None
-    for c in left_cols:
-        term = F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
-        cond = term if cond is None else cond & term
-    return cond
+def with_digest(df: DataFrame) -> DataFrame:
+    return df.withColumn(DIGEST, row_digest(df.columns))
 
 
-def _repeated_first_rows(later: DataFrame, first: DataFrame) -> DataFrame:
-    """Distinct first-extract rows that some later row repeats in every column (NULLs equal).
+def unknown_rows(later: DataFrame, known: DataFrame, how: str = "left_anti") -> DataFrame:
+    """Rows of ``later`` whose digest ``known`` doesn't have (with ``left_semi``: has); both carry digests.
 
-    The first extract is the streamed side of a semi-join against the later extract, which is
-    usually a small fraction of it: when the later rows measure small at run time, AQE
-    broadcasts them and the first extract is scanned without being shuffled. The result holds
-    only repeated rows, so it is small itself.
+    Known rows are the streamed side of a semi-join against the later ones, usually a small
+    fraction of them, which AQE then broadcasts: the known rows are scanned, not shuffled.
     """
-    cols = later.columns
-    probe = later.select(*[F.col(c).alias(f"_f_{c}") for c in cols])
-    return first.select(*cols).join(probe, _all_columns_match(cols, "_f_"), "left_semi").distinct()
+    repeated = known.select(DIGEST).join(later.select(DIGEST), DIGEST, "left_semi").distinct()
+    return later.join(repeated, DIGEST, how)
 
 
 def without_resent(later: DataFrame, first: DataFrame) -> DataFrame:
     """Later rows that repeat no first-extract row in every column (NULLs equal)."""
-    cols = later.columns
-    matched = _repeated_first_rows(later, first).select(*[F.col(c).alias(f"_f_{c}") for c in cols])
-    return later.join(matched, _all_columns_match(cols, "_f_"), "left_anti")
+    return unknown_rows(with_digest(later), with_digest(first.select(*later.columns))).select(*later.columns)
 
 
 def resent_rows(later: DataFrame, first: DataFrame) -> DataFrame:
     """Later rows identical in every column to some first-extract row."""
-    cols = later.columns
-    matched = _repeated_first_rows(later, first).select(*[F.col(c).alias(f"_f_{c}") for c in cols])
-    return later.join(matched, _all_columns_match(cols, "_f_"), "left_semi")
+    return unknown_rows(with_digest(later), with_digest(first.select(*later.columns)), "left_semi").select(*later.columns)

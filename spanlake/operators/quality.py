@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake import schema as S
+from spanlake.operators.extracts import DIGEST, row_digest
 from spanlake.functions.months import SIX_DIGITS
 
 
@@ -127,10 +128,9 @@ def duplicate_keys(df: DataFrame, key: str, name: str = "copies") -> DataFrame:
 def duplicate_ids(df: DataFrame, id_col: str = S.ID) -> DataFrame:
     """Ids in more than one row: ``copies`` rows and ``distinct_rows`` different rows.
 
-    Rows are first collapsed to distinct rows with their multiplicity (map-side partial
-    aggregation), then counted per id.
+    Rows are told apart by their digest, so the shuffle carries no other column.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = df.select(id_col, row_digest(df.columns).alias(DIGEST)).groupBy(id_col, DIGEST).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy(id_col).agg(
         F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -120,6 +120,20 @@ def current_children(
     return children.join(ids, F.col(parent_id) == F.col("_cur_id"), "left_semi")
 
 
+def gathered_parents(
+    current: DataFrame, *, id_col: str = S.ID, owner: str = S.OWNER, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``_cur_id`` and ``_parents``: owner and ``carry`` columns of all current versions with that id."""
+    return current.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_cur_id")).agg(
+        F.collect_list(F.struct(F.col(owner).alias("_owner"), *carry)).alias(PARENTS)
+    )
+
+
+def owned_by_parent(owner: str = S.OWNER) -> Column:
+    """Whether some version in ``_parents`` has the child's owner, two NULLs being equal."""
+    return F.coalesce(F.exists(PARENTS, lambda p: p["_owner"].eqNullSafe(F.col(owner))), F.lit(False))
+
+
 def link_to_current(
     children: DataFrame,
     current: DataFrame,
@@ -140,16 +154,12 @@ def link_to_current(
     one join keyed on the parent id. Children with a NULL parent id cannot match and bypass it, so
     however many there are they never pile up in the one partition a NULL join key hashes to.
     """
-    parents = current.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_cur_id")).agg(
-        F.collect_list(F.struct(F.col(owner).alias("_owner"), *carry)).alias(PARENTS)
-    )
+    parents = gathered_parents(current, id_col=id_col, owner=owner, carry=carry)
     linked = children.where(F.col(parent_id).isNotNull()).join(parents, F.col(parent_id) == F.col("_cur_id"), "left")
     linked = linked.withColumns(
         {
             "_is_current": F.col("_cur_id").isNotNull(),
-            "_owner_matches": F.coalesce(
-                F.exists(PARENTS, lambda p: p["_owner"].eqNullSafe(F.col(owner))), F.lit(False)
-            ),
+            "_owner_matches": owned_by_parent(owner),
         }
     ).drop("_cur_id")
     unlinked = children.where(F.col(parent_id).isNull()).withColumns(
@@ -210,6 +220,15 @@ def all_flags_true(flags: list[str] = FLAG_COLUMNS) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def rejection_reason(is_current: Column, owner_matches: Column) -> Column:
+    """The first reason that applies to a child with value flags; NULL for a valid one."""
+    return (
+        F.when(~is_current, F.lit(S.MASTER_NOT_CURRENT))
+        .when(~owner_matches, F.lit(S.NLD_ID_MISMATCH))
+        .when(~all_flags_true(), F.lit(S.INVALID_VALUE))
+    )
+
+
 def classify_children(
     children: DataFrame,
     current: DataFrame,
@@ -229,11 +248,7 @@ def classify_children(
     value_roles = {k: v for k, v in roles.items() if k in ("start", "end", "amount")}
     linked = link_to_current(children, current, carry=carry, **link_roles)
     cleaned = with_clean_values(linked, reporting_year, **value_roles)
-    reason = (
-        F.when(~F.col("_is_current"), F.lit(S.MASTER_NOT_CURRENT))
-        .when(~F.col("_owner_matches"), F.lit(S.NLD_ID_MISMATCH))
-        .when(~all_flags_true(), F.lit(S.INVALID_VALUE))
-    )
+    reason = rejection_reason(F.col("_is_current"), F.col("_owner_matches"))
     return cleaned.withColumn("_quarantine_reason", reason).drop("_is_current", "_owner_matches")
 
 

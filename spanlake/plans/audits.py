@@ -13,6 +13,7 @@ from spanlake import schema as S
 from spanlake.functions.months import clean_month, month_is_valid
 from spanlake.operators import quality as Qy
 from spanlake.operators import versions as V
+from spanlake.operators.extracts import DIGEST, with_digest
 from spanlake.operators.reports import monthly_report, report_grain_violations
 from spanlake.plans.state import LINK_COLUMNS, CurrentState, refine, state_coverage
 from spanlake.session import RunSettings
@@ -198,7 +199,7 @@ def versions_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     versions = t.versions
     key = S.ENTITY_KEY
-    n_versions = versions.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    n_versions = with_digest(versions).select(key, DIGEST).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
     per_id = t.periods.groupBy(F.col("master_id").alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     ids = versions.select(key, "id").distinct()
     n_periods = ids.join(per_id, F.col("id") == F.col("_pid"), "left").groupBy(key).agg(

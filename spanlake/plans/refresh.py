@@ -1,21 +1,12 @@
-"""Refreshing the current state from a later extract.
+"""What a later extract changes: late, resent and deleted versions, changed reports, linked workers.
 
-A later extract brings new versions of some persons (most newer, some late), first versions of
-new persons, and rows of the first extract sent again unchanged. The merge is incremental:
-
-* current versions are upserted by person key: the latest of (previous current version, new
-  versions), which equals the latest over the whole union but never re-ranks old history;
-* only periods whose parent id changed its set of current ``(id, owner)`` pairs are relinked;
-  their value checks are kept from the previous classification;
-* periods of the later extract are classified fresh; resent rows are dropped first.
+The merge itself is in :mod:`spanlake.plans.stored_lake`.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,82 +15,14 @@ from spanlake.functions.times import version_time
 from spanlake.operators import versions as V
 from spanlake.operators.extracts import resent_rows, without_resent
 from spanlake.operators.identity import connected_groups
-from spanlake.operators.reports import monthly_report
-from spanlake.plans.lake import Lake, gold_report
-from spanlake.plans.state import LINK_COLUMNS, CurrentState, coverage, refine, union_extracts
-from spanlake.sources import parquet as P
+from spanlake.plans.state import LINK_COLUMNS
+from spanlake.plans.stored_lake import lake_before_and_after
 from spanlake.session import RunSettings, join_path, work_folder
 from spanlake.sources.tables import SourceTables
 
 SETTINGS = RunSettings()
 
 
-@dataclass(frozen=True)
-class MergedState:
-    masters: DataFrame
-    classified: DataFrame
-    period_columns: tuple[str, ...]
-
-    def as_state(self) -> CurrentState:
-        return CurrentState(masters=self.masters, classified=self.classified, period_columns=self.period_columns)
-
-
-def merge_later_extract(
-    previous: CurrentState,
-    first_versions: DataFrame,
-    first_periods: DataFrame,
-    later_versions: DataFrame,
-    later_periods: DataFrame,
-    settings: RunSettings = RunSettings(),
-) -> MergedState:
-    """Upserts the later extract into a current state (see the module notes)."""
-    new_versions = without_resent(later_versions, first_versions)
-    new_periods = without_resent(later_periods, first_periods)
-    masters = V.latest_per_key(previous.masters.unionByName(new_versions))
-
-    old_pairs = previous.masters.select("id", "nld_id").distinct()
-    new_pairs = masters.select("id", "nld_id").distinct()
-    key = F.col("id").eqNullSafe(F.col("_o_id")) & F.col("nld_id").eqNullSafe(F.col("_o_nld"))
-    only_new = new_pairs.join(old_pairs.select(F.col("id").alias("_o_id"), F.col("nld_id").alias("_o_nld")), key, "left_anti")
-    only_old = old_pairs.join(new_pairs.select(F.col("id").alias("_o_id"), F.col("nld_id").alias("_o_nld")), key, "left_anti")
-    changed_ids = only_new.select("id").unionByName(only_old.select("id")).distinct().withColumnRenamed("id", "_chg")
-
-    cols = list(previous.period_columns)
-    prev = previous.classified.drop(V.PARENTS)
-    # A NULL parent id never changes; kept out of the join, such rows do not meet in one partition.
-    kept = prev.where("master_id IS NOT NULL").join(changed_ids, F.col("master_id") == F.col("_chg"), "left_anti")
-    kept = kept.unionByName(prev.where("master_id IS NULL"))
-    relink = prev.join(changed_ids, F.col("master_id") == F.col("_chg"), "left_semi").drop("_quarantine_reason")
-    relinked = V.link_to_current(relink, masters)
-    reason = (
-        F.when(~F.col("_is_current"), F.lit(S.MASTER_NOT_CURRENT))
-        .when(~F.col("_owner_matches"), F.lit(S.NLD_ID_MISMATCH))
-        .when(~V.all_flags_true(), F.lit(S.INVALID_VALUE))
-    )
-    relinked = relinked.withColumn("_quarantine_reason", reason).drop("_is_current", "_owner_matches")
-    fresh = V.classify_children(new_periods, masters, settings.reporting_year)
-    classified = kept.unionByName(relinked).unionByName(fresh.select(*kept.columns))
-    return MergedState(masters=masters, classified=classified, period_columns=tuple(cols))
-
-
-def _merged(spark: SparkSession, source_dir: str) -> tuple[CurrentState, MergedState]:
-    t = SourceTables(spark, source_dir)
-    previous = refine(t.versions, t.periods, SETTINGS)
-    merged = merge_later_extract(previous, t.versions, t.periods, t.versions_next, t.periods_next, SETTINGS)
-    return previous, merged
-
-
-def merged_current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current versions after merging the later extract into the first."""
-    return _merged(spark, source_dir)[1].masters
-
-
-def merged_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly report rebuilt after the merge."""
-    merged = _merged(spark, source_dir)[1].as_state()
-    return monthly_report(coverage(merged.periods, merged.masters))
-
-
 def soft_delete_marks(
     previous_masters: DataFrame,
     new_masters: DataFrame,
@@ -187,10 +110,7 @@ def resent_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly report before and after the merge, month by month, flagging changes."""
-    previous, merged = _merged(spark, source_dir)
-    before = monthly_report(coverage(previous.periods, previous.masters))
-    m = merged.as_state()
-    after = monthly_report(coverage(m.periods, m.masters))
+    before, after = (lake.read("report") for lake in lake_before_and_after(spark, source_dir))
     measures = ["SO_NGUOI_THAM_GIA", "SO_DON_VI", "TONG_QUY_LUONG", "LUONG_BINH_QUAN", "SO_NGUOI_LUONG_0"]
     b = before.select(F.col("THANG_ID").alias("_b_month"), *[F.col(c).alias(f"b_{c}") for c in measures])
     a = after.select(F.col("THANG_ID").alias("_a_month"), *[F.col(c).alias(f"a_{c}") for c in measures])
@@ -214,39 +134,3 @@ def book_number_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     edges = t.versions.select(S.ENTITY_KEY, "nld_id").unionByName(t.versions_next.select(S.ENTITY_KEY, "nld_id"))
     return connected_groups(edges, S.ENTITY_KEY, "nld_id")
-
-
-def union_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly report recomputed in full over the union of both extracts."""
-    t = SourceTables(spark, source_dir)
-    st = refine(union_extracts(t.versions, t.versions_next), union_extracts(t.periods, t.periods_next), SETTINGS)
-    return monthly_report(coverage(st.periods, st.masters))
-
-
-
-def write_merged_state(spark: SparkSession, merged: MergedState, lake: Lake) -> dict[str, int]:
-    """Writes the state after a merge as a lake: Silver versions, periods, quarantine, Gold.
-
-    The merged classification is persisted once and filtered into Silver and quarantine; the
-    month spine and the monthly report are then rebuilt from the stored Silver tables.
-    """
-    state = merged.as_state()
-    counts = {"silver_masters": P.overwrite_table(state.silver_masters, lake.silver_versions)}
-    classified = merged.classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cols = list(merged.period_columns)
-        counts["silver_periods"] = P.overwrite_table(V.silver_children(classified, cols), lake.silver_periods)
-        counts["quarantine_periods"] = P.overwrite_table(V.quarantine_children(classified, cols), lake.quarantine)
-    finally:
-        classified.unpersist()
-    counts.update(gold_report(spark, lake))
-    return counts
-
-
-def refreshed_lake_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges the later extract into the current state, writes the refreshed lake with its
-    rebuilt report, and returns the stored current versions."""
-    _, merged = _merged(spark, source_dir)
-    lake = Lake(work_folder(spark, "incremental"))
-    write_merged_state(spark, merged, lake)
-    return spark.read.parquet(lake.silver_versions).drop("layer")

@@ -1,39 +1,17 @@
-"""Refreshing from a later extract: the incremental merge equals a full rebuild, and audits."""
+"""What a later extract changes: late, resent and deleted versions, changed reports, linked workers."""
 
 from __future__ import annotations
 
 import os
 
-import pytest
-from row_bags import bag, duckdb_rows
+from row_bags import duckdb_rows
 from pyspark.sql import functions as F
 
 from spanlake.operators import versions as V
 from spanlake.operators.identity import connected_groups
-from spanlake.operators.reports import monthly_report
 from spanlake.plans import refresh
-from spanlake.plans.state import coverage, refine, union_extracts
-from spanlake.session import RunSettings
 from spanlake.sources.tables import SourceTables
 
-SETTINGS = RunSettings()
-
-
-@pytest.mark.parametrize("folder_fixture", ["odd_dir", "sf01"])
-def test_incremental_merge_equals_full_rebuild(spark, request, folder_fixture):
-    t = SourceTables(spark, request.getfixturevalue(folder_fixture))
-    previous = refine(t.versions, t.periods, SETTINGS)
-    merged = refresh.merge_later_extract(previous, t.versions, t.periods, t.versions_next, t.periods_next, SETTINGS)
-    full = refine(union_extracts(t.versions, t.versions_next), union_extracts(t.periods, t.periods_next), SETTINGS)
-    m = merged.as_state()
-    assert bag(m.masters.collect()) == bag(full.masters.collect())
-    assert bag(m.periods.collect()) == bag(full.periods.collect())
-    assert bag(m.quarantine.collect()) == bag(full.quarantine.collect())
-    assert bag(monthly_report(coverage(m.periods, m.masters)).collect()) == bag(
-        monthly_report(coverage(full.periods, full.masters)).collect()
-    )
-
-
 def test_resent_rows_match_sql(spark, odd_dir):
     got = {r["table_name"]: (r["resent"], r["total"]) for r in refresh.resent_counts(spark, odd_dir).collect()}
     for name, later, first in (("versions", "insured_versions_next", "insured_versions"),
@@ -161,10 +139,3 @@ def test_soft_delete_job_writes_new_location(spark, odd_dir):
     assert out.where(F.col("is_deleted") & F.col("deleted_at").isNull()).count() == 0
     assert out.select("id").distinct().count() == out.count()
     assert os.path.sep in (out.inputFiles()[0] if out.inputFiles() else os.path.sep)
-
-
-def test_refreshed_lake_holds_the_merged_state(spark, odd_dir):
-    t = SourceTables(spark, odd_dir)
-    out = refresh.refreshed_lake_versions(spark, odd_dir)
-    full = refine(union_extracts(t.versions, t.versions_next), union_extracts(t.periods, t.periods_next), SETTINGS)
-    assert bag(out.collect()) == bag(full.masters.collect())
