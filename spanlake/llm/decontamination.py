@@ -3,7 +3,8 @@
 An item of ``m`` characters may differ by ``k`` edits, a share of its length. Cut into ``k + 1``
 pieces, at least one piece must occur unchanged, so one automaton over all pieces finds every
 place worth a look, and the edit distance of the whole item against that place (Myers'
-bit-parallel method, one step for each character) confirms it.
+bit-parallel method, one step for each character) confirms it. Short items, where an edit could turn
+one word into another, must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ BLOCK_CHARS = 4 << 20
 
 @dataclass(frozen=True)
 class Matching:
-    """``edit_share``: edits allowed, as a share of an item's characters; ``least_chars``: shorter
-    items are too common to prove anything and are not searched."""
+    """``edit_share``: edits allowed, as a share of an item's characters, in items of at least
+    ``edit_chars``; shorter ones allow none."""
 
     edit_share: float = 0.08
-    least_chars: int = 32
+    edit_chars: int = 32
 
 
 def normal(text: str) -> str:
@@ -39,8 +40,9 @@ def normal(text: str) -> str:
 class Item:
     """One item's pieces and bit masks."""
 
-    def __init__(self, key: int, text: str, edit_share: float) -> None:
-        self.key, self.text, self.edits = key, text, int(len(text) * edit_share)
+    def __init__(self, key: int, text: str, matching: Matching) -> None:
+        self.key, self.text, self.short = key, text, len(text) < matching.edit_chars
+        self.edits = 0 if self.short else int(len(text) * matching.edit_share)
         self.masks: dict[str, int] = {}
         for i, char in enumerate(text):
             self.masks[char] = self.masks.get(char, 0) | 1 << i
@@ -75,11 +77,11 @@ class Item:
 class Finder:
     """Searches texts for one block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float) -> None:
+    def __init__(self, items: list[tuple[int, str]], matching: Matching) -> None:
         self.automaton = ahocorasick.Automaton()
         places: dict[str, list[tuple[Item, int]]] = {}
         for key, text in items:
-            item = Item(key, text, edit_share)
+            item = Item(key, text, matching)
             for start, piece in item.pieces():
                 places.setdefault(piece, []).append((item, start))
         for piece, where in places.items():
@@ -93,6 +95,11 @@ class Finder:
             for item, start in where:
                 if item.key in found:
                     continue
+                if item.short:
+                    start = end + 1 - length
+                    if not (text[start - 1:start].isalnum() or text[end + 1:end + 2].isalnum()):
+                        found.add(item.key)
+                    continue
                 # Nearby diagonals share one look: the window is wide enough for both.
                 place = end + 1 - length - start
                 step = item.edits + 1
@@ -105,12 +112,12 @@ class Finder:
         return found
 
 
-def blocks(items: DataFrame, least_chars: int) -> Iterator[list[tuple[int, str]]]:
+def blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The normalised items in blocks of bounded size."""
     block, size = [], 0
     for key, text in items.where("item_id is not null and text is not null").toLocalIterator():
         text = normal(text)
-        if len(text) >= least_chars:
+        if text:
             block.append((key, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -130,7 +137,7 @@ def match_items(docs: DataFrame, items: DataFrame, matching: Matching = Matching
 
     def search(block: list[tuple[int, str]]):
         def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = Finder(block, matching.edit_share)
+            finder = Finder(block, matching)
             for batch in slices(batches):
                 earlier = batch.column("item_ids").to_pylist()
                 found = [sorted({*old, *finder.found(text)}) for old, text in zip(earlier, texts(batch), strict=True)]
@@ -138,7 +145,7 @@ def match_items(docs: DataFrame, items: DataFrame, matching: Matching = Matching
                                        pa.array(found, pa.list_(pa.int64())))
         return searched
 
-    for block in blocks(items.select("item_id", "text"), matching.least_chars):
+    for block in blocks(items.select("item_id", "text")):
         docs = docs.mapInArrow(search(block), docs.schema)
     return docs
 

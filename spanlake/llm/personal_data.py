@@ -24,9 +24,11 @@ from spanlake.llm.tables import source, written
 
 LOCAL = r"[A-Za-z0-9._%+-]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-CONTEXT = r"(?i)(?:tel|phone|call|mobile|fax|contact)[^A-Za-z0-9]*$"
-# A candidate is chosen if at least this share of equally scored or better ones is certain.
-PRECISION = 0.95
+# A word for a phone number, with nothing but a country code after it.
+CONTEXT = r"(?i)(?:tel|phone|call|mobile|fax|contact)[^A-Za-z0-9]*(?:\+[0-9]{1,3}[^A-Za-z0-9]*)?$"
+# A candidate is chosen if this share of equally scored or better ones is certain. The rest are those
+# sought and chance look-alikes, so a higher share would find numbers only where they are rare.
+PRECISION = 0.7
 
 
 def digits(match: Column) -> Column:

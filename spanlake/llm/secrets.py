@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.llm.spans import Rule, count_of, joined, no_spans, places, with_matches
-from spanlake.llm.tables import source, written
+from spanlake.llm.spans import SPANS, Rule, count_of, joined, no_spans, places, with_matches
+from spanlake.llm.tables import source
+from spanlake.session import checkpoint_root, join_path
+from spanlake.sources.parquet import path_exists
 
 RULE_VERSION = "2025-1"
+LEDGER = f"content_id string, rule_version string, spans {SPANS}"
 
 # Kind, pattern, and which matches count. Spans of one place are listed in this order of kinds.
 RULES = [
@@ -36,22 +39,38 @@ def scan_new(versions: DataFrame, ledger: DataFrame | None = None, rule_version:
     Contents that ``ledger`` already holds for this rule version are skipped. A missing text is
     an empty one. Spans are (kind, start, end) structs, end exclusive, by start and kind.
     """
-    contents = (versions.select(F.coalesce("text", F.lit("")).alias("text"))
-                .withColumn("content_id", content_id()).dropDuplicates(["content_id"]))
+    contents = versions.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("content_id", content_id())
     if ledger is not None:
         known = ledger.where(F.col("rule_version") == rule_version).select("content_id")
         contents = contents.join(known, "content_id", "left_anti")
-    return with_matches(contents, RULES, "spans").select(
+    return with_matches(contents.dropDuplicates(["content_id"]), RULES, "spans").select(
         "content_id", F.lit(rule_version).alias("rule_version"), places("spans").alias("spans"))
 
 
+def updated_ledger(versions: DataFrame, path: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """The ledger stored at ``path``, after scanning those contents of ``versions`` that it lacked.
+
+    Entries are only ever added, so the ledger serves every later run over old and new versions.
+    """
+    spark = versions.sparkSession
+    ledger = spark.read.schema(LEDGER).parquet(path) if path_exists(spark, path) else None
+    scan_new(versions, ledger, rule_version).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
+def shared_ledger(spark: SparkSession) -> str:
+    """Where jobs without a ledger of their own keep theirs: in the shared folder, for all later runs."""
+    return join_path(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark), "secret-ledger")
+
+
 def content_id() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
 def findings(versions: DataFrame, ledger: DataFrame, rule_version: str = RULE_VERSION) -> DataFrame:
     """``versions`` with the ``spans`` of their contents; a column of that name is replaced."""
-    found = ledger.where((F.col("rule_version") == rule_version) & (F.size("spans") > 0))
+    # Two runs at once may both have scanned a content.
+    found = ledger.where((F.col("rule_version") == rule_version) & (F.size("spans") > 0)).dropDuplicates(["content_id"])
     return (versions.drop("spans").withColumn("_content", content_id())
             .join(found.select(F.col("content_id").alias("_content"), "spans"), "_content", "left")
             .drop("_content")
@@ -76,7 +95,7 @@ def redact(versions: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many secrets of each plain kind it holds, and all their places."""
     docs = source(spark, folder, "documents").select("doc_id", "text")
-    found = findings(docs, written(scan_new(docs), "secret-ledger"))
+    found = findings(docs, updated_ledger(docs, shared_ledger(spark)))
     spans, kinds = F.col("spans"), [r.kind for r in RULES]
     base = F.filter(spans, lambda s: s["kind"] < len(BASE))
     return found.select(

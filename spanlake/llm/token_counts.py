@@ -34,12 +34,24 @@ def piece_counts(words: DataFrame, tokenizer: str) -> DataFrame:
     return words.mapInArrow(counted, "word binary, times bigint, value double")
 
 
+def splits_at_spaces(tokenizer: str) -> bool:
+    """Whether the pieces of a text are those of its words, white space leaving no trace."""
+    encoder = Tokenizer.from_str(tokenizer)
+    encoder.no_truncation()
+    encoder.no_padding()
+    ids = lambda text: encoder.encode(text, add_special_tokens=False).ids
+    return all(ids(f"{space}to {space}be,\n") == ids("to") + ids("be,") for space in (" ", "\t", "\n", "\r\n  "))
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit for each row of ``docs`` (doc_id, text).
 
     ``tokenizer`` is a definition whose pieces never span white space. A missing text is an empty
-    one and has no tokens; special strings in a text count as the tokenizer treats them.
+    one and has no tokens; special strings in a text count as the tokenizer treats them. Repeated rows
+    get a row each, and further columns play no part. Other tokenizers are refused.
     """
+    if not splits_at_spaces(tokenizer):
+        raise ValueError("the tokenizer's pieces span white space; count whole texts instead")
     values = written(piece_counts(word_counts(docs), tokenizer), "piece-counts")
     sums = sum_values(docs, values, frequent_values(values))
     tokens = F.col("total").cast("bigint")

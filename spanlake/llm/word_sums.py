@@ -18,6 +18,7 @@ from spanlake.llm.hashed_words import coded, split
 from spanlake.llm.tables import slices, texts
 
 FREQUENT = 300_000
+LONGEST = 64  # bytes of a word that travels with the tasks
 
 
 def word_counts(docs: DataFrame, *, lower: bool = False, end: bytes | None = None) -> DataFrame:
@@ -35,8 +36,22 @@ def word_counts(docs: DataFrame, *, lower: bool = False, end: bytes | None = Non
 
 
 def frequent_values(values: DataFrame) -> dict[bytes, float]:
-    """The values of the ``FREQUENT`` words with the largest ``times``."""
-    top = values.orderBy(F.desc("times"), "word").limit(FREQUENT).select("word", "value").toArrow()
+    """The values of the words with the largest ``times``: ``FREQUENT`` at most, none of them very long.
+
+    How many words there are for each size of ``times`` gives the cut, so that nothing is sorted and
+    only what is kept reaches the driver.
+    """
+    size = F.floor(F.log2("times") * 8)
+    short = values.where(F.length("word") <= LONGEST)
+    cut, total = None, 0
+    for step, n in sorted(short.groupBy(size).count().collect(), reverse=True):
+        total += n
+        if total > FREQUENT:
+            break
+        cut = step
+    if cut is None:
+        return {}
+    top = short.where(size >= cut).select("word", "value").toArrow()
     return dict(zip(top["word"].to_pylist(), top["value"].to_pylist(), strict=True))
 
 
