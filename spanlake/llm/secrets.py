@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spanlake.llm.spans import SPANS, Rule, count_of, joined, no_spans, places, with_matches
 from spanlake.llm.tables import source
-from spanlake.session import checkpoint_root, join_path
+from spanlake.session import work_folder
 from spanlake.sources.parquet import path_exists
 
 RULE_VERSION = "2025-1"
@@ -58,11 +58,6 @@ def updated_ledger(versions: DataFrame, path: str, rule_version: str = RULE_VERS
     return spark.read.schema(LEDGER).parquet(path)
 
 
-def shared_ledger(spark: SparkSession) -> str:
-    """Where jobs without a ledger of their own keep theirs: in the shared folder, for all later runs."""
-    return join_path(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark), "secret-ledger")
-
-
 def content_id() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256)
 
@@ -93,9 +88,12 @@ def redact(versions: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
 
 def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how many secrets of each plain kind it holds, and all their places."""
+    """For every document, how many secrets of each plain kind it holds, and all their places.
+
+    The ledger is new, so all contents are scanned; to spare known ones, keep one with :func:`updated_ledger`.
+    """
     docs = source(spark, folder, "documents").select("doc_id", "text")
-    found = findings(docs, updated_ledger(docs, shared_ledger(spark)))
+    found = findings(docs, updated_ledger(docs, work_folder(spark, "secret-ledger")))
     spans, kinds = F.col("spans"), [r.kind for r in RULES]
     base = F.filter(spans, lambda s: s["kind"] < len(BASE))
     return found.select(
