@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spanlake.llm import decontamination, ngram_join, packing, quality_rules, secrets
 from spanlake.llm.byte_pairs import definition
 from spanlake.llm.tables import rows_with, source, written
+from spanlake.session import work_folder
 
 
 def packed_away(docs: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 def blot_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars``, if there is one, brought up to date."""
     own = packed_away(docs)
-    clean = secrets.redact(secrets.findings(own, secrets.updated_ledger(own, secrets.shared_ledger(spark))))
+    clean = secrets.redact(secrets.findings(own, secrets.updated_ledger(own, work_folder(spark, "secret-ledger"))))
     if "n_chars" in docs.columns:
         place = f"c{docs.columns.index('n_chars')}"
         length = F.when(F.size("spans") > 0, F.length("text").cast("bigint")).otherwise(F.col(f"_own.{place}"))
