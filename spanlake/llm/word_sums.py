@@ -36,22 +36,22 @@ def word_counts(docs: DataFrame, *, lower: bool = False, end: bytes | None = Non
 
 
 def frequent_values(values: DataFrame) -> dict[bytes, float]:
-    """The values of the words with the largest ``times``: ``FREQUENT`` at most, none of them very long.
+    """The values of the words with the largest ``times``: about ``FREQUENT``, none of them very long.
 
     How many words there are for each size of ``times`` gives the cut, so that nothing is sorted and
-    only what is kept reaches the driver.
+    only what is kept reaches the driver. Of the size at the cut, a share by hash fills the room left.
+    Words that stay behind are joined, so the choice changes no result.
     """
     size = F.floor(F.log2("times") * 8)
     short = values.where(F.length("word") <= LONGEST)
-    cut, total = None, 0
+    kept, total = F.lit(False), 0
     for step, n in sorted(short.groupBy(size).count().collect(), reverse=True):
-        total += n
-        if total > FREQUENT:
+        if total + n > FREQUENT:
+            share = 1000 * (FREQUENT - total) // n
+            kept |= (size == step) & (F.pmod(F.xxhash64("word"), F.lit(1000)) < share)
             break
-        cut = step
-    if cut is None:
-        return {}
-    top = short.where(size >= cut).select("word", "value").toArrow()
+        kept, total = size >= step, total + n
+    top = short.where(kept).select("word", "value").toArrow()
     return dict(zip(top["word"].to_pylist(), top["value"].to_pylist(), strict=True))
 
 
