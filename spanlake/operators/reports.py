@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from spanlake import schema as S
 from spanlake.functions.months import month_label, year_label
 from spanlake.operators.intervals import (
+    ADDITIVE,
     BEFORE,
+    DISTINCT,
     HI,
     LO,
     MONTH,
@@ -49,8 +51,35 @@ def monthly_report(cov: DataFrame) -> DataFrame:
     amounts per row, half up to 6 places; ``SO_NGUOI_LUONG_0``: persons with a row at exactly 0.
     Months nobody covers have no row. Sorted by month.
     """
-    swept = coverage_sweep(cov).withColumn(S.REPORT_MONTH, month_label(MONTH))
-    return swept.select(*_report_columns(swept, S.REPORT_MONTH)).orderBy(S.REPORT_MONTH)
+    return _labelled(coverage_sweep(cov))
+
+
+def _labelled(measures: DataFrame) -> DataFrame:
+    rows = measures.withColumn(S.REPORT_MONTH, month_label(MONTH))
+    return rows.select(*_report_columns(rows, S.REPORT_MONTH)).orderBy(S.REPORT_MONTH)
+
+
+# The monthly report in parts. A person's valid periods all name one current version. Where periods
+# are dealt by version id, people of different buckets are therefore different people, and monthly
+# counts of them add up. Employers are spread over buckets: each bucket keeps their merged spans.
+
+
+def bucket_month_sums(cov: DataFrame, bucket: str) -> DataFrame:
+    """Per bucket and month: every measure of the monthly report that adds up over buckets."""
+    return coverage_sweep(cov, by=[bucket], measures=[m for m in ADDITIVE + DISTINCT if m != "units"])
+
+
+def bucket_unit_spans(cov: DataFrame, bucket: str) -> DataFrame:
+    """Per bucket and employer: the spans in which some period of the bucket covers every month."""
+    return islands(cov.where(F.col("unit").isNotNull()), [bucket, "unit"])
+
+
+def report_from_buckets(sums: DataFrame, spans: DataFrame) -> DataFrame:
+    """:func:`monthly_report` of all buckets from their month sums and employer spans."""
+    total = sums.groupBy(MONTH).agg(*[F.sum(c).alias(c) for c in sums.columns if c != MONTH])
+    nobody = spans.withColumns({"person": F.lit(None).cast("string"), "amount": F.lit(None).cast(S.AMOUNT_TYPE)})
+    units = coverage_sweep(nobody, measures=["units"]).select(MONTH, "units")
+    return _labelled(total.join(units, MONTH, "left").fillna(0, ["units"]))
 
 
 def monthly_measure(cov: DataFrame, measure: str, alias: str) -> DataFrame:
@@ -284,5 +313,5 @@ __all__ = [
     "monthly_report", "monthly_measure", "unit_report", "yearly_report", "top_units_by_headcount",
     "participation_islands", "coverage_gaps", "coverage_per_person", "unit_turnover",
     "approx_monthly_report", "approx_salary_quantiles", "report_grain_violations", "year_label",
-    "unit_report_by_year", "quarantine_trend",
+    "unit_report_by_year", "quarantine_trend", "bucket_month_sums", "bucket_unit_spans", "report_from_buckets",
 ]

@@ -8,7 +8,8 @@ then publishes all of them in one step. If it stops anywhere before, readers kee
 :meth:`StoredLake.merge` starts from the stored lake. Input rows carry a digest, which tells rows
 sent again; current versions lie in buckets of the person key, periods in buckets of their version's
 id. Only buckets that a later extract touches are read and written again; the new lake shares all
-other folders with the one before.
+other folders with the one before. Each bucket of periods also keeps what it adds to the monthly
+report, so the report is made from these sums, not from all periods.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from spanlake import schema as S
 from spanlake.operators import versions as V
 from spanlake.operators.extracts import DIGEST, unknown_rows, with_digest
 from spanlake.operators.intervals import coverage_frame, month_spine
-from spanlake.operators.reports import monthly_report
+from spanlake.operators.reports import bucket_month_sums, bucket_unit_spans, report_from_buckets
 from spanlake.plans import audits
 from spanlake.plans.state import union_extracts
 from spanlake.session import RunSettings, join_path, work_folder
@@ -34,6 +35,8 @@ from spanlake.sources.parquet import list_children
 from spanlake.sources.tables import SourceTables
 
 TABLES = ["bronze_master", "bronze_detail", "silver_master", "silver_detail", "quarantine", "spine", "report"]
+# What each bucket of periods adds to the monthly report.
+SUMMARIES = {"month_sums": bucket_month_sums, "unit_spans": bucket_unit_spans}
 BUCKET = "_bucket"
 SETTINGS = RunSettings()
 
@@ -83,7 +86,7 @@ class StoredLake:
             # Rebalancing splits a bucket that is much larger than others over several tasks.
             df.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
             parts = {b.partition("=")[2]: join_path(path, b) for b in list_children(self.spark, path) if b.startswith(BUCKET)}
-        return {"schema": df.schema.json(), "parts": parts}
+        return {"schema": df.drop(BUCKET).schema.json(), "parts": parts}
 
     def bucket_of(self, column: str | Column) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
@@ -107,20 +110,39 @@ class StoredLake:
             kept = {b: p for b, p in tables.get(name, {"parts": {}})["parts"].items() if b not in replaced}
             tables[name] = {"schema": schema, "parts": kept | parts}
             self.on_write(name)
+        for name in SUMMARIES:
+            if name in tables:
+                kept = {b: p for b, p in tables[name]["parts"].items() if b not in replaced}
+                tables[name] = {**tables[name], "parts": kept}
+
+    def write_summaries(self, folder: str, silver: DataFrame, tables: dict) -> None:
+        """Sums up the buckets of these Silver periods, which have no summary yet."""
+        silver = silver.withColumn(BUCKET, self.period_bucket())
+        rows = V.silver_with_parents(silver, silver.columns, {S.ENTITY_KEY: S.ENTITY_KEY})
+        coverage = coverage_frame(rows, extra=[BUCKET])
+        for name, summary in SUMMARIES.items():
+            part = self.write(folder, name, summary(coverage, BUCKET), F.col(BUCKET))
+            tables[name] = {**part, "parts": tables.get(name, part)["parts"] | part["parts"]}
 
     def new_folder(self) -> str:
         return join_path(self.root, "runs", uuid.uuid4().hex)
 
-    def finish(self, folder: str, tables: dict, report: bool) -> None:
-        """Writes spine and report, audits the new lake and publishes it."""
+    def finish(self, folder: str, tables: dict, report: bool, batch: tuple[str, int] | None = None) -> None:
+        """Writes spine and report, audits what is new in the lake and publishes it."""
         new = StoredLake.__new__(StoredLake)
-        new.spark, new.buckets, new.state = self.spark, self.buckets, {"buckets": self.buckets, "tables": tables}
+        new.spark, new.buckets = self.spark, self.buckets
+        batches = self.state.get("batches", {}) | dict([batch] if batch else [])
+        new.state = {"buckets": self.buckets, "tables": tables, "batches": batches}
         if report:
-            silver = new.stored("silver_detail")
-            rows = V.silver_with_parents(silver, silver.columns, {S.ENTITY_KEY: S.ENTITY_KEY})
-            for name, df in (("spine", month_spine(silver)), ("report", monthly_report(coverage_frame(rows)))):
-                tables[name] = self.write(folder, name, df.coalesce(1))
-                self.on_write(name)
+            summed = tables.get("month_sums", {"parts": {}})["parts"]
+            silver = new.stored("silver_detail", [b for b in tables["silver_detail"]["parts"] if b not in summed])
+            self.write_summaries(folder, silver, tables)
+            rows = report_from_buckets(new.stored("month_sums"), new.stored("unit_spans"))
+            tables["report"] = self.write(folder, "report", rows.coalesce(1))
+            self.on_write("report")
+            spine = month_spine(new.stored("report"), S.REPORT_MONTH, S.REPORT_MONTH)
+            tables["spine"] = self.write(folder, "spine", spine.coalesce(1))
+            self.on_write("spine")
             audits.require_clean(audits.lake_checks(silver, new.stored("silver_master"), new.stored("report")).collect())
         manifests.publish(self.spark, self.root, new.state)
         self.state = new.state
@@ -143,20 +165,33 @@ class StoredLake:
         self.write_periods(folder, classified, tables)
         self.finish(folder, tables, report)
 
-    def merge(self, versions: DataFrame, periods: DataFrame) -> None:
-        """Brings a later extract into the stored lake, which then equals one rebuilt from all rows.
+    def merge(self, versions: DataFrame | None = None, periods: DataFrame | None = None, *, extract: str | None = None,
+              batch: tuple[str, int] | None = None) -> None:
+        """Brings later rows into the stored lake, which then equals one rebuilt from all rows.
 
         Rows that repeat a stored input row are ignored. Persons with new versions are ranked against
         their stored current version only, and only periods whose current versions changed are judged
         anew.
+
+        An extract that arrives in several merges gives its name as ``extract``: repeated rows within
+        it then stay, as they do in one merge. ``batch`` names a stream and the number of its batch; a
+        batch merged before, which a restarted stream sends again, changes nothing.
         """
+        if batch and self.state.get("batches", {}).get(batch[0], -1) >= batch[1]:
+            return
         folder, tables = self.new_folder(), dict(self.state["tables"])
+        own = f"extract={extract}/" if extract else ""
         fresh = {}
         for name, df in (("bronze_master", versions), ("bronze_detail", periods)):
-            known, columns = self.stored(name), df.columns
-            part = self.write(folder, name, unknown_rows(with_digest(df), known).select(*known.columns))
-            fresh[name] = self.spark.read.schema(known.schema).parquet(*part["parts"].values()).select(*columns)
-            tables[name] = {"schema": part["schema"], "parts": tables[name]["parts"] | part["parts"]}
+            none, parts = self.stored(name, []), tables[name]["parts"]
+            columns = [c for c in none.columns if c != DIGEST]
+            if df is None:
+                fresh[name] = none.select(*columns)
+                continue
+            known = self.stored(name, [k for k in parts if not own or not k.startswith(own)])
+            part = self.write(folder, name, unknown_rows(with_digest(df.select(*columns)), known).select(*none.columns))
+            fresh[name] = self.spark.read.schema(none.schema).parquet(*part["parts"].values()).select(*columns)
+            tables[name] = {"schema": part["schema"], "parts": parts | {own + k: path for k, path in part["parts"].items()}}
             self.on_write(name)
 
         key = self.bucket_of(S.ENTITY_KEY)
@@ -194,7 +229,7 @@ class StoredLake:
         rows = linked.select(*rows.columns).unionByName(rows.where(F.col(S.PARENT_ID).isNull()))
         reason = V.rejection_reason(F.col(V.PARENTS).isNotNull(), V.owned_by_parent())
         self.write_periods(folder, rows.withColumn("_quarantine_reason", reason), tables)
-        self.finish(folder, tables, report=True)
+        self.finish(folder, tables, report=True, batch=batch)
 
 
 def table_sizes(lake: StoredLake) -> DataFrame:

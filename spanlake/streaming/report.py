@@ -1,115 +1,84 @@
 """A monthly report kept up to date while versions and periods of several extracts stream in.
 
-Each micro-batch of a source table is stored under ``store/<table>/extract=<name>/batch=<id>``
-(replaced if the batch is replayed, so a restart never stores a row twice). After storing, the
-report is recomputed from the store, with later-extract rows that repeat a first-extract row
-dropped, and only the months whose measures changed are rewritten: the report table is split into
-one folder per year, and dynamic partition overwrite replaces exactly the years holding a changed
-month (a month that is no longer covered simply disappears from its rewritten year). A year left
-with no covered month keeps one ``_covered = false`` row, which readers skip.
+Each micro-batch is merged into a stored lake (:class:`spanlake.plans.stored_lake.StoredLake`), which
+reads and writes only the buckets that the batch touches. The lake's manifest also records the batch,
+so a batch that a restarted stream sends again is not counted twice. The live report has one folder a
+month, and a batch replaces only the folders of months whose measures it changed. A month that is no
+longer covered keeps an empty mark, which readers skip.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spanlake import schema as S
-from spanlake.operators.reports import monthly_report
-from spanlake.plans.state import coverage, refine, union_extracts
+from spanlake.plans.stored_lake import StoredLake
 from spanlake.session import RunSettings, join_path
 from spanlake.sources import parquet as P
 
 MEASURES = S.REPORT_COLUMNS[1:]
+MONTH_FOLDER = "_month"
 
 
 class LiveReport:
-    """Stores streamed source rows and keeps the monthly report of them current."""
+    """The lake and the monthly report of streamed rows, below ``root``.
+
+    Extracts arrive in order: a row of a later one that repeats a stored row of another is ignored.
+    Streams of one ``LiveReport`` may run at the same time; their batches are merged one by one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, settings: RunSettings = RunSettings(),
-                 first_extract: str = "first"):
-        self.spark = spark
-        self.root = root
-        self.settings = settings
-        self.first_extract = first_extract
+    def __init__(self, spark: SparkSession, root: str, versions: StructType, periods: StructType,
+                 settings: RunSettings = RunSettings(), *, buckets: int = 64) -> None:
+        self.spark, self.root, self.settings = spark, root, settings
+        self._merging = threading.Lock()
+        lake = StoredLake(spark, self.lake_path, buckets=buckets, settings=settings)
+        if not lake.state["tables"]:
+            lake.rebuild(spark.createDataFrame([], versions), spark.createDataFrame([], periods))
 
-    def store_path(self, table: str) -> str:
-        return join_path(self.root, "store", table)
+    @property
+    def lake_path(self) -> str:
+        return join_path(self.root, "lake")
 
     @property
     def report_path(self) -> str:
         return join_path(self.root, "report")
 
-    def _stored(self, table: str, columns: list[str]) -> DataFrame | None:
-        if not P.path_exists(self.spark, self.store_path(table)):
-            return None
-        df = self.spark.read.parquet(self.store_path(table))
-        first = df.where(F.col("extract") == self.first_extract).select(*columns)
-        later = df.where(F.col("extract") != self.first_extract).select(*columns)
-        return union_extracts(first, later)
-
     def start(self, table: str, stream: DataFrame, extract: str, *, available_now: bool = True) -> StreamingQuery:
-        """Starts storing ``stream`` rows as ``table`` of ``extract`` and refreshing the report."""
-        columns = stream.columns
-        target = join_path(self.store_path(table), f"extract={extract}")
-
-        def on_batch(batch: DataFrame, epoch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(join_path(target, f"batch={epoch_id:012d}"))
-            self.refresh(columns_by_table={table: columns})
-
-        writer = (
-            stream.writeStream.option("checkpointLocation", join_path(self.root, "_checkpoints", f"{table}-{extract}"))
-            .foreachBatch(on_batch)
-        )
+        """Starts merging ``stream``, the ``versions`` or ``periods`` of an extract, and refreshing the report."""
+        name = f"{table}-{extract}"
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            # Stored first: a stream's own session plans without adaptive execution.
+            path = join_path(self.root, "incoming", name, f"batch={number:012d}")
+            batch.write.mode("overwrite").parquet(path)
+            rows = self.spark.read.schema(batch.schema).parquet(path)
+            with self._merging:
+                lake = StoredLake(self.spark, self.lake_path, settings=self.settings)
+                lake.merge(**{table: rows}, extract=extract, batch=(name, number))
+                self.refresh()
+
+        writer = stream.writeStream.option("checkpointLocation", join_path(self.root, "_checkpoints", name)).foreachBatch(on_batch)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
-    def refresh(self, columns_by_table: dict[str, list[str]] | None = None) -> int:
-        """Recomputes the report and rewrites the years of changed months; returns the months."""
-        versions = self._stored("versions", self._columns("versions", columns_by_table))
-        periods = self._stored("periods", self._columns("periods", columns_by_table))
-        if versions is None or periods is None:
-            return 0
-        st = refine(versions, periods, self.settings, link_only=True)
-        new = monthly_report(coverage(st.periods, st.masters)).withColumn("_covered", F.lit(True))
-        new = new.withColumn(S.REPORT_YEAR, F.substring("THANG_ID", 1, 4)).cache()
-        try:
-            if P.path_exists(self.spark, self.report_path):
-                old = self.read(include_year=True)
-                o = old.select(F.col("THANG_ID").alias("_o_month"), *[F.col(c).alias(f"_o_{c}") for c in MEASURES])
-                joined = new.join(o, F.col("THANG_ID") == F.col("_o_month"), "full_outer")
-                same = F.col("THANG_ID").isNotNull() & F.col("_o_month").isNotNull()
-                for c in MEASURES:
-                    same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-                changed = joined.where(~same).select(F.coalesce("THANG_ID", "_o_month").alias("_month"))
-            else:
-                changed = new.select(F.col("THANG_ID").alias("_month"))
-            # At most one row per calendar month: small enough to bring to the driver.
-            months = [r["_month"] for r in changed.collect()]
-            if months:
-                years = sorted({m[:4] for m in months})
-                rows = new.where(F.col(S.REPORT_YEAR).isin(years)).select("THANG_ID", *MEASURES, "_covered", S.REPORT_YEAR)
-                present = {r[S.REPORT_YEAR] for r in rows.select(S.REPORT_YEAR).distinct().collect()}
-                empty = [y for y in years if y not in present]
-                if empty:
-                    marker = self.spark.createDataFrame(
-                        [(None, *([None] * len(MEASURES)), False, y) for y in empty], rows.schema
-                    )
-                    rows = rows.unionByName(marker)
-                P.overwrite_partitions(rows, self.report_path, [S.REPORT_YEAR])
-        finally:
-            new.unpersist()
-        return len(months)
-
-    def _columns(self, table: str, given: dict[str, list[str]] | None) -> list[str]:
-        if given and table in given:
-            return given[table]
-        return S.VERSION_COLUMNS if table == "versions" else S.PERIOD_COLUMNS
-
-    def read(self, include_year: bool = False) -> DataFrame:
+    def refresh(self) -> int:
+        """Replaces the months in which the lake's report differs from the live one; returns their number."""
+        new = StoredLake(self.spark, self.lake_path, settings=self.settings).read("report")
+        old = self.read().select(F.col(S.REPORT_MONTH).alias(MONTH_FOLDER), F.struct(*MEASURES).alias("_old"))
+        both = new.withColumn("_new", F.struct(*MEASURES)).join(old, F.col(S.REPORT_MONTH) == F.col(MONTH_FOLDER), "full")
+        month = F.coalesce(S.REPORT_MONTH, MONTH_FOLDER).alias(MONTH_FOLDER)
+        changed = both.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(S.REPORT_MONTH, *MEASURES, month)
+        return 0 if changed.isEmpty() else P.overwrite_partitions(changed, self.report_path, [MONTH_FOLDER])
+
+    def read(self) -> DataFrame:
         """The current report: covered months only, ordered by month."""
-        df = self.spark.read.option("basePath", self.report_path).parquet(self.report_path)
-        df = df.where("_covered").withColumn(S.REPORT_YEAR, F.lpad(F.col(S.REPORT_YEAR).cast("string"), 4, "0"))
-        cols = ["THANG_ID", *MEASURES] + ([S.REPORT_YEAR] if include_year else [])
-        return df.select(*cols).orderBy("THANG_ID")
+        schema = StoredLake(self.spark, self.lake_path).stored("report", []).schema
+        if not P.path_exists(self.spark, self.report_path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.report_path).select(*S.REPORT_COLUMNS)
+        return rows.where(F.col(S.REPORT_MONTH).isNotNull()).orderBy(S.REPORT_MONTH)
