@@ -133,7 +133,8 @@ class StoredLake:
         new.spark, new.buckets = self.spark, self.buckets
         batches = self.state.get("batches", {}) | dict([batch] if batch else [])
         new.state = {"buckets": self.buckets, "tables": tables, "batches": batches}
-        if report:
+        before = self.state["tables"].get("silver_detail", {"parts": None})["parts"]
+        if report and ("report" not in tables or tables["silver_detail"]["parts"] != before):
             summed = tables.get("month_sums", {"parts": {}})["parts"]
             silver = new.stored("silver_detail", [b for b in tables["silver_detail"]["parts"] if b not in summed])
             self.write_summaries(folder, silver, tables)

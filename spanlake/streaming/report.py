@@ -2,9 +2,9 @@
 
 Each micro-batch is merged into a stored lake (:class:`spanlake.plans.stored_lake.StoredLake`), which
 reads and writes only the buckets that the batch touches. The lake's manifest also records the batch,
-so a batch that a restarted stream sends again is not counted twice. The live report has one folder a
-month, and a batch replaces only the folders of months whose measures it changed. A month that is no
-longer covered keeps an empty mark, which readers skip.
+so a batch that a restarted stream sends again is not counted twice. The live report is a log: a batch
+adds rows only for the months whose measures it changed, and readers take each month's last row. A
+month that is no longer covered gets a row without measures, which readers skip.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from spanlake.session import RunSettings, join_path
 from spanlake.sources import parquet as P
 
 MEASURES = S.REPORT_COLUMNS[1:]
-MONTH_FOLDER = "_month"
+REFRESH = "refresh"
 
 
 class LiveReport:
@@ -69,16 +69,20 @@ class LiveReport:
     def refresh(self) -> int:
         """Replaces the months in which the lake's report differs from the live one; returns their number."""
         new = StoredLake(self.spark, self.lake_path, settings=self.settings).read("report")
-        old = self.read().select(F.col(S.REPORT_MONTH).alias(MONTH_FOLDER), F.struct(*MEASURES).alias("_old"))
-        both = new.withColumn("_new", F.struct(*MEASURES)).join(old, F.col(S.REPORT_MONTH) == F.col(MONTH_FOLDER), "full")
-        month = F.coalesce(S.REPORT_MONTH, MONTH_FOLDER).alias(MONTH_FOLDER)
-        changed = both.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(S.REPORT_MONTH, *MEASURES, month)
-        return 0 if changed.isEmpty() else P.overwrite_partitions(changed, self.report_path, [MONTH_FOLDER])
+        old = self.read().select(F.col(S.REPORT_MONTH).alias("_month"), F.struct(*MEASURES).alias("_old"))
+        both = new.select(S.REPORT_MONTH, F.struct(*MEASURES).alias("_new")).join(old, F.col(S.REPORT_MONTH) == F.col("_month"), "full")
+        month = F.coalesce(S.REPORT_MONTH, "_month").alias(S.REPORT_MONTH)
+        changed = both.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(month, "_new.*")
+        if changed.isEmpty():
+            return 0
+        number = len(P.list_children(self.spark, self.report_path))
+        return P.overwrite_table(changed.coalesce(1), join_path(self.report_path, f"{REFRESH}={number:09d}"))
 
     def read(self) -> DataFrame:
         """The current report: covered months only, ordered by month."""
         schema = StoredLake(self.spark, self.lake_path).stored("report", []).schema
         if not P.path_exists(self.spark, self.report_path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(self.report_path).select(*S.REPORT_COLUMNS)
-        return rows.where(F.col(S.REPORT_MONTH).isNotNull()).orderBy(S.REPORT_MONTH)
+        rows = self.spark.read.schema(schema).parquet(self.report_path)
+        last = rows.groupBy(S.REPORT_MONTH).agg(F.max_by(F.struct(*MEASURES), REFRESH).alias("_last"))
+        return last.select(S.REPORT_MONTH, "_last.*").where(F.col(MEASURES[0]).isNotNull()).orderBy(S.REPORT_MONTH)
