@@ -283,25 +283,6 @@ def silver_with_parents(
     return rows.select(*own, *(F.col(f"_parent.{c}").alias(name) for c, name in parent_columns.items()))
 
 
-def split_valid(linked_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits children of current versions on the four flags: ``(valid, invalid)``.
-
-    Only the valid side loses its flag columns.
-    """
-    ok = all_flags_true()
-    valid = linked_clean.where(ok).drop(*FLAG_COLUMNS)
-    invalid = linked_clean.where(~ok)
-    return valid, invalid
-
-
-def quarantine_union(*parts: DataFrame) -> DataFrame:
-    """Bag union of reject sets by column name; a column missing in a part is NULL there."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
 def relabel_layer(df: DataFrame, layer: str) -> DataFrame:
     """Sets the ``layer`` column to the layer the rows now belong to."""
     return df.withColumn("layer", F.lit(layer))

@@ -99,27 +99,18 @@ def rejected_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three reject sets, built separately and stacked by column name."""
+    """Every rejected period with its reason, all three kinds in one table."""
     t = SourceTables(spark, source_dir)
-    q = refine(t.versions, t.periods, SETTINGS, link_only=True).quarantine
-    parts = [
-        q.where(F.col("_quarantine_reason") == S.MASTER_NOT_CURRENT).select("id", "master_id", "_quarantine_reason"),
-        q.where(F.col("_quarantine_reason") == S.NLD_ID_MISMATCH).select("id", "_quarantine_reason", "master_id"),
-        q.where(F.col("_quarantine_reason") == S.INVALID_VALUE).select("_quarantine_reason", "id", "master_id"),
-    ]
-    return V.quarantine_union(*parts).select("id", "master_id", "_quarantine_reason")
+    return refine(t.versions, t.periods, SETTINGS, link_only=True).quarantine.select("id", "master_id", "_quarantine_reason")
 
 
 def valid_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods of current versions with a matching owner, and whether all four checks pass."""
     t = SourceTables(spark, source_dir)
-    masters = V.latest_per_key(t.versions.select(*LINK_COLUMNS))
-    linked = V.link_to_current(t.periods, masters).where("_is_current AND _owner_matches")
-    clean = V.with_clean_values(linked, SETTINGS.reporting_year)
-    valid, invalid = V.split_valid(clean)
-    return valid.select("id", "master_id", F.lit(True).alias("is_valid")).unionByName(
-        invalid.select("id", "master_id", F.lit(False).alias("is_valid"))
-    )
+    classified = refine(t.versions, t.periods, SETTINGS, link_only=True).classified
+    reason = F.col("_quarantine_reason")
+    owned = classified.where(reason.isNull() | (reason == S.INVALID_VALUE))
+    return owned.select("id", "master_id", reason.isNull().alias("is_valid"))
 
 
 def layer_labels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,21 +105,29 @@ def bronze_ingest(
     expected_master: int | None = None,
     expected_detail: int | None = None,
     on_violation: str = "fail",
+    multi_line: bool = True,
 ) -> dict[str, int]:
     """Ingests delivered master and detail CSV files into all-text Bronze tables.
 
-    Order: header schemas and required columns (no data read), input gates (row counts,
-    broken links, malformed months; one failure raises and nothing is written), lineage,
-    overwrite of both tables, read-back of the counts. ``on_violation='report'`` only reports
-    link and month violations. Returns the metrics of the run.
+    Order: header schemas and required columns (no data read), one pass that parses all files into
+    an intermediate table, input gates (row counts, broken links, malformed months), overwrite of
+    both tables, read-back of the counts. A malformed record or a failed gate raises and leaves the
+    Bronze tables as they were. ``on_violation='report'`` only reports link and month violations.
+    ``multi_line=False`` lets Spark split large files whose fields hold no newlines. Returns the
+    metrics of the run.
     """
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
     master_schema = C.csv_header_schema(spark, master_paths[0])
     detail_schema = C.csv_header_schema(spark, detail_paths[0])
     C.require_columns(master_schema.fieldNames(), S.REQUIRED_MASTER_COLUMNS, "master")
     C.require_columns(detail_schema.fieldNames(), S.REQUIRED_DETAIL_COLUMNS, "detail")
-    master = C.read_csv_text(spark, list(master_paths), master_schema)
-    detail = C.read_csv_text(spark, list(detail_paths), detail_schema)
+    parsed = work_folder(spark, "parsed")
+    tables = []
+    for name, paths, columns in (("master", master_paths, master_schema), ("detail", detail_paths, detail_schema)):
+        rows = C.read_csv_text(spark, list(paths), columns, multi_line=multi_line)
+        rows.write.parquet(join_path(parsed, name))
+        tables.append(spark.read.schema(rows.schema).parquet(join_path(parsed, name)))
+    master, detail = tables
 
     versions = C.to_source_columns(master)
     periods = C.to_source_columns(detail)
@@ -131,7 +139,7 @@ def bronze_ingest(
         .unionByName(link.select(F.lit("link_violations").alias("k"), "v"))
         .unionByName(months.select(F.lit("month_violations").alias("k"), "v"))
     )
-    # One action computes all four gates; a malformed record fails it before any write.
+    # One action computes all four gates.
     metrics = {r["k"]: int(r["v"]) for r in gate_rows.collect()}
     if expected_master is not None and metrics["master_rows"] != expected_master:
         raise Qy.CheckFailed(f"master rows {metrics['master_rows']} != expected {expected_master}")
@@ -233,6 +241,7 @@ def refresh(
     sources: tuple[DataFrame, DataFrame] | None = None,
     settings: RunSettings = RunSettings(),
     on_violation: str = "fail",
+    multi_line: bool = True,
     resume: bool = False,
     stop_after: str | None = None,
 ) -> RefreshResult:
@@ -267,7 +276,8 @@ def refresh(
         if layer == "bronze":
             assert master_paths and detail_paths, "delivered files are needed for Bronze"
             metrics.update(
-                bronze_ingest(spark, master_paths, detail_paths, lake, load_time=settings.run_time, on_violation=on_violation)
+                bronze_ingest(spark, master_paths, detail_paths, lake, load_time=settings.run_time, on_violation=on_violation,
+                              multi_line=multi_line)
             )
         elif layer == "silver":
             versions, periods = sources if sources is not None else bronze_as_source(spark, lake)

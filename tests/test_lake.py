@@ -143,3 +143,26 @@ def test_resume_ignores_markers_of_an_earlier_refresh(spark, odd_dir, scratch, m
         with pytest.raises(RuntimeError):
             L.refresh(spark, lake, sources=(t.versions, t.periods), settings=SETTINGS)
     assert L.refresh(spark, lake, sources=(t.versions, t.periods), settings=SETTINGS, resume=True).ran == ["silver", "gold", "validate"]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_bronze_ingest_keeps_the_tables_when_a_later_file_is_malformed(spark, scratch, multi_line):
+    # Made-up files; the second detail file lacks a field.
+    files = {
+        "master.csv": "ID,NLD_ID,SO_SO_BHXH,CREATED_AT\n10,100,A,2026-01-01 00:00:00\n",
+        "detail.csv": "ID,MASTER_ID,NLD_ID,TU_THANG,DEN_THANG,MA_DON_VI,MUC_LUONG,CREATED_AT\n"
+                      '1,10,100,202401,202402,U1,"1,000",\n2,10,100,202403,202403,,5,\n',
+        "ragged.csv": "ID,MASTER_ID,NLD_ID,TU_THANG,DEN_THANG,MA_DON_VI,MUC_LUONG,CREATED_AT\n3,10,100,202401\n",
+    }
+    paths = {name: f"{scratch}/{name}" for name in files}
+    for name, text in files.items():
+        with open(paths[name], "w", encoding="utf-8") as fh:
+            fh.write(text)
+    lake = L.Lake(f"{scratch}/lake")
+    metrics = L.bronze_ingest(spark, [paths["master.csv"]], [paths["detail.csv"]], lake, multi_line=multi_line)
+    assert metrics == {"master_rows": 1, "detail_rows": 2, "link_violations": 0, "month_violations": 0}
+    with pytest.raises(Exception, match="(?i)malformed"):
+        L.bronze_ingest(spark, [paths["master.csv"]], [paths["detail.csv"], paths["ragged.csv"]], lake, multi_line=multi_line)
+    rows = spark.read.parquet(lake.bronze_periods).orderBy("ID").collect()
+    assert [(r.ID, r.MUC_LUONG, r.MA_DON_VI, r.source_file, r.layer) for r in rows] == [
+        ("1", "1,000", "U1", "detail.csv", "BRONZE"), ("2", "5", None, "detail.csv", "BRONZE")]
