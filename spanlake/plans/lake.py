@@ -335,12 +335,18 @@ def layer_samples(tables: dict[str, tuple[DataFrame, list[str]]], n: int, out_ro
     """The ``n`` rows with the smallest id of each table, its key columns as text, one CSV each.
 
     ``tables`` maps a name to (table, key columns). Ties on id are broken by all columns.
-    ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge of n rows per task.
+    The ids are chosen first, from the columns that decide which rows a table has; only rows up to
+    the last of them are then read in full. Each sample is stored once, for its CSV and the result.
     """
-    parts = []
+    parts, stored = [], work_folder(next(iter(tables.values()))[0].sparkSession, "sample-rows")
     for name, (df, keys) in tables.items():
+        ids = [r[0] for r in df.select("id").orderBy(F.col("id").asc_nulls_last()).limit(n).collect()]
+        if len(ids) == n and n and ids[-1] is not None:
+            df = df.where(F.col("id") <= ids[-1])
         order = [F.col("id").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in df.columns if c != "id"]
-        top = df.orderBy(*order).limit(n)
+        path = join_path(stored, name)
+        df.orderBy(*order).limit(n).write.parquet(path)
+        top = df.sparkSession.read.schema(df.schema).parquet(path)
         top.select("id", *[F.col(c).cast("string").alias(c) for c in keys]).coalesce(1).write.mode(
             "overwrite"
         ).option("header", "true").csv(join_path(out_root, name))

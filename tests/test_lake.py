@@ -130,6 +130,19 @@ def test_layer_samples_pick_lowest_ids(spark, odd_dir, scratch):
     assert os.path.isdir(os.path.join(scratch, "quarantine"))
 
 
+def test_layer_samples_compute_each_table_once(spark, scratch):
+    # Made up: ids with ties at the limit, and a table with fewer rows than asked for.
+    periods = spark.createDataFrame([(3, "b"), (1, "z"), (2, "c"), (2, "a"), (2, None), (None, "n")], "id bigint, tu_thang string")
+    source = os.path.join(scratch, "periods")
+    periods.write.parquet(source)
+    tables = {"many": (spark.read.parquet(source), ["tu_thang"]), "few": (spark.read.parquet(source).where("id IS NULL"), ["tu_thang"])}
+    out = L.layer_samples(tables, 3, os.path.join(scratch, "samples"))
+    assert sorted((r.table_name, r.id, r.tu_thang or "") for r in out.collect()) == [
+        ("few", None, "n"), ("many", 1, "z"), ("many", 2, ""), ("many", 2, "a")]
+    # The result comes from the stored samples, not from the tables again.
+    assert out.inputFiles() and not any(source in f for f in out.inputFiles())
+
+
 def test_resume_ignores_markers_of_an_earlier_refresh(spark, odd_dir, scratch, monkeypatch):
     t = SourceTables(spark, odd_dir)
     lake = L.Lake(scratch)
