@@ -74,12 +74,18 @@ def bucket_unit_spans(cov: DataFrame, bucket: str) -> DataFrame:
     return islands(cov.where(F.col("unit").isNotNull()), [bucket, "unit"])
 
 
+def measures_from_buckets(sums: DataFrame, spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All measures per (``by``, month) from the month sums and employer spans of buckets."""
+    keys = [*by, MONTH]
+    total = sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ADDITIVE + DISTINCT if c != "units"])
+    nobody = spans.withColumns({"person": F.lit(None).cast("string"), "amount": F.lit(None).cast(S.AMOUNT_TYPE)})
+    units = coverage_sweep(nobody, by, measures=["units"]).select(*keys, "units")
+    return total.join(units, keys, "left").fillna(0, ["units"])
+
+
 def report_from_buckets(sums: DataFrame, spans: DataFrame) -> DataFrame:
     """:func:`monthly_report` of all buckets from their month sums and employer spans."""
-    total = sums.groupBy(MONTH).agg(*[F.sum(c).alias(c) for c in sums.columns if c != MONTH])
-    nobody = spans.withColumns({"person": F.lit(None).cast("string"), "amount": F.lit(None).cast(S.AMOUNT_TYPE)})
-    units = coverage_sweep(nobody, measures=["units"]).select(MONTH, "units")
-    return _labelled(total.join(units, MONTH, "left").fillna(0, ["units"]))
+    return _labelled(measures_from_buckets(sums, spans))
 
 
 def monthly_measure(cov: DataFrame, measure: str, alias: str) -> DataFrame:
@@ -313,5 +319,6 @@ __all__ = [
     "monthly_report", "monthly_measure", "unit_report", "yearly_report", "top_units_by_headcount",
     "participation_islands", "coverage_gaps", "coverage_per_person", "unit_turnover",
     "approx_monthly_report", "approx_salary_quantiles", "report_grain_violations", "year_label",
-    "unit_report_by_year", "quarantine_trend", "bucket_month_sums", "bucket_unit_spans", "report_from_buckets",
+    "unit_report_by_year", "quarantine_trend", "bucket_month_sums", "bucket_unit_spans", "measures_from_buckets",
+    "report_from_buckets",
 ]

@@ -17,8 +17,8 @@ from spanlake.functions.amounts import amount_value
 from spanlake.functions.months import clean_month, month_label
 from spanlake.functions.times import version_time_utc
 from spanlake.operators import versions as V
-from spanlake.operators.intervals import MONTH, coverage_frame, coverage_sweep
-from spanlake.operators.reports import _report_columns
+from spanlake.operators.intervals import MONTH, coverage_frame
+from spanlake.operators.reports import _report_columns, bucket_month_sums, bucket_unit_spans, measures_from_buckets
 from spanlake.plans.sql_definitions import _STATE, _UNION_BOTH, CURRENT_VERSIONS, MONTHLY_PARTICIPATION
 from spanlake.plans.state import LINK_COLUMNS, union_extracts
 from spanlake.session import RunSettings, join_path, work_folder
@@ -29,6 +29,7 @@ SETTINGS = RunSettings()
 REFRESHES = [_dt.datetime(2025 + q // 4, q % 4 * 3 + 1, 1, tzinfo=_dt.timezone.utc) for q in range(1, 9)]
 ENTRY = [S.START, S.END, S.UNIT, S.AMOUNT]
 VERSION = [S.ENTITY_KEY, S.ID, "version_time"]
+SEEN_BY = "_seen_by"
 
 
 def version_changes(versions: DataFrame, periods: DataFrame) -> DataFrame:
@@ -117,19 +118,30 @@ def soft_delete_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_vintages(marks: DataFrame, periods: DataFrame, refreshes: Sequence[_dt.datetime], reporting_year: int) -> DataFrame:
     """The monthly report as each refresh would have published it, and which months were revised.
 
-    ``marks`` tells from which refresh to which a version was current. Valid periods meet the
-    versions of all refreshes in one join, and one sweep makes all reports.
+    ``marks`` tells from which refresh to which a version was current. A period counts once for all
+    refreshes that see its version with the same persons, not once for each. A person has one current
+    version at a time, so sums over such groups of refreshes add up; employers are counted from their
+    merged spans.
     """
     times = F.array(*[F.lit(r).cast("timestamp") for r in refreshes])
     lived = F.filter(times, lambda r: (r >= F.col("first_current_at")) & (F.col("deleted_at").isNull() | (r < F.col("deleted_at"))))
     current = marks.select(S.ENTITY_KEY, S.ID, S.OWNER, F.explode(lived).alias("as_of"))
     parents = current.groupBy("as_of", F.col(S.ID).alias("_cur_id")).agg(
-        F.collect_list(F.struct(F.col(S.OWNER).alias("_owner"), S.ENTITY_KEY)).alias(V.PARENTS))
+        F.sort_array(F.collect_list(F.struct(F.col(S.OWNER).alias("_owner"), S.ENTITY_KEY))).alias(V.PARENTS))
+    # Numbers of the refreshes as text, which is short and can be grouped by.
+    numbers = F.transform(F.sort_array(F.collect_list("as_of")), lambda r: F.array_position(times, r).cast("string"))
+    parents = parents.groupBy("_cur_id", V.PARENTS).agg(F.array_join(numbers, ",").alias(SEEN_BY))
     valid = V.with_clean_values(periods, reporting_year).where(V.all_flags_true())
     rows = valid.join(parents, F.col(S.PARENT_ID) == F.col("_cur_id")).where(V.owned_by_parent())
-    rows = rows.select("as_of", S.START, S.END, S.UNIT, S.AMOUNT, F.explode(V.PARENTS).alias("_p")).withColumn(
+    rows = rows.select(SEEN_BY, S.START, S.END, S.UNIT, S.AMOUNT, F.explode(V.PARENTS).alias("_p")).withColumn(
         S.ENTITY_KEY, F.col(f"_p.{S.ENTITY_KEY}"))
-    swept = coverage_sweep(coverage_frame(rows, extra=["as_of"]), by=["as_of"])
+    cov = coverage_frame(rows, extra=[SEEN_BY])
+
+    def at_each(df: DataFrame) -> DataFrame:
+        return df.withColumn("_n", F.explode(F.split(SEEN_BY, ","))).withColumn(
+            "as_of", F.element_at(times, F.col("_n").cast("int"))).drop("_n", SEEN_BY)
+
+    swept = measures_from_buckets(at_each(bucket_month_sums(cov, SEEN_BY)), at_each(bucket_unit_spans(cov, SEEN_BY)), ["as_of"])
     report = swept.withColumn(S.REPORT_MONTH, month_label(MONTH)).select("as_of", *_report_columns(swept, S.REPORT_MONTH))
     measures = F.struct(*report.columns[2:])
     before = Window.partitionBy(S.REPORT_MONTH).orderBy("as_of")
