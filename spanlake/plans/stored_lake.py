@@ -5,11 +5,14 @@ Seven tables make a lake: the input rows (``bronze_master``, ``bronze_detail``),
 the month ``spine`` and the monthly ``report``. A refresh writes new folders only, audits them, and
 then publishes all of them in one step. If it stops anywhere before, readers keep the previous lake.
 
-:meth:`StoredLake.merge` starts from the stored lake. Input rows carry a digest, which tells rows
+:meth:`StoredLake.merge` starts from the stored lake. Digests of the stored input rows tell rows
 sent again; current versions lie in buckets of the person key, periods in buckets of their version's
 id. Only buckets that a later extract touches are read and written again; the new lake shares all
 other folders with the one before. Each bucket of periods also keeps what it adds to the monthly
 report, so the report is made from these sums, not from all periods.
+
+Buckets follow the hash by which Spark deals rows to the tasks of a join or window on the same column.
+A task then holds few buckets and writes them as they are, without another shuffle of whole rows.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ TABLES = ["bronze_master", "bronze_detail", "silver_master", "silver_detail", "q
 # What each bucket of periods adds to the monthly report.
 SUMMARIES = {"month_sums": bucket_month_sums, "unit_spans": bucket_unit_spans}
 BUCKET = "_bucket"
+# Every refresh writes whole tables anew, so their size counts more than the time to pack them.
+COMPRESSION = "zstd"
 SETTINGS = RunSettings()
 
 Listener = Callable[[str], None]
@@ -54,7 +59,7 @@ class StoredLake:
                  on_write: Listener | None = None) -> None:
         self.spark, self.root, self.settings = spark, root, settings
         self.on_write = on_write or (lambda table: None)
-        self.state = manifests.published(spark, root) or {"buckets": buckets, "tables": {}}
+        self.state = manifests.published(spark, root) or {"buckets": buckets, "hash": "hash", "tables": {}}
         self.buckets = self.state["buckets"]
 
     # Reading -----------------------------------------------------------------------------
@@ -80,16 +85,17 @@ class StoredLake:
         """Writes ``df`` below a new folder: its schema, and the path of each bucket or of the whole."""
         path = join_path(folder, name)
         if bucket is None:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=COMPRESSION)
             parts = {folder: path}
         else:
-            # Rebalancing splits a bucket that is much larger than others over several tasks.
-            df.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
+            df.withColumn(BUCKET, bucket).write.partitionBy(BUCKET).parquet(path, compression=COMPRESSION)
             parts = {b.partition("=")[2]: join_path(path, b) for b in list_children(self.spark, path) if b.startswith(BUCKET)}
         return {"schema": df.drop(BUCKET).schema.json(), "parts": parts}
 
     def bucket_of(self, column: str | Column) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+        # Lakes stored without the name of their hash have buckets by xxhash64.
+        hashed = {"hash": F.hash, "xxhash64": F.xxhash64}[self.state.get("hash", "xxhash64")]
+        return F.pmod(hashed(column), F.lit(self.buckets)).cast("int")
 
     def period_bucket(self) -> Column:
         """By version id; periods without one never meet a version and spread by their own id."""
@@ -100,7 +106,8 @@ class StoredLake:
         path = join_path(folder, "periods")
         rows = classified.withColumn(BUCKET, self.period_bucket())
         side = F.when(F.col("_quarantine_reason").isNull(), S.SILVER).otherwise(S.QUARANTINE)
-        rows.withColumns({"layer": side, "_side": side}).hint("rebalance", F.col(BUCKET)).write.partitionBy("_side", BUCKET).parquet(path)
+        rows.withColumns({"layer": side, "_side": side}).write.partitionBy("_side", BUCKET).parquet(
+            path, compression=COMPRESSION)
         schema = classified.withColumn("layer", side).schema.json()
         written = {name: {b.partition("=")[2]: join_path(path, f"_side={label}", b)
                           for b in list_children(self.spark, join_path(path, f"_side={label}")) if b.startswith(BUCKET)}
@@ -121,7 +128,7 @@ class StoredLake:
         rows = V.silver_with_parents(silver, silver.columns, {S.ENTITY_KEY: S.ENTITY_KEY})
         coverage = coverage_frame(rows, extra=[BUCKET])
         for name, summary in SUMMARIES.items():
-            part = self.write(folder, name, summary(coverage, BUCKET), F.col(BUCKET))
+            part = self.write(folder, name, summary(coverage, BUCKET).hint("rebalance", F.col(BUCKET)), F.col(BUCKET))
             tables[name] = {**part, "parts": tables.get(name, part)["parts"] | part["parts"]}
 
     def new_folder(self) -> str:
@@ -132,7 +139,7 @@ class StoredLake:
         new = StoredLake.__new__(StoredLake)
         new.spark, new.buckets = self.spark, self.buckets
         batches = self.state.get("batches", {}) | dict([batch] if batch else [])
-        new.state = {"buckets": self.buckets, "tables": tables, "batches": batches}
+        new.state = self.state | {"tables": tables, "batches": batches}
         before = self.state["tables"].get("silver_detail", {"parts": None})["parts"]
         if report and ("report" not in tables or tables["silver_detail"]["parts"] != before):
             summed = tables.get("month_sums", {"parts": {}})["parts"]
@@ -153,10 +160,13 @@ class StoredLake:
 
         ``report=False`` leaves spine and report to a later refresh.
         """
-        folder, tables = self.new_folder(), {}
+        folder, tables, rows = self.new_folder(), {}, []
         for name, df in (("bronze_master", versions), ("bronze_detail", periods)):
-            tables[name] = self.write(folder, name, with_digest(df))
+            tables[name] = self.write(folder, name, df)
+            # Later steps read the stored rows, so that ``df`` is computed once.
+            rows.append(self.spark.read.schema(df.schema).parquet(*tables[name]["parts"].values()))
             self.on_write(name)
+        versions, periods = rows
         current = V.relabel_layer(V.latest_per_key(versions), S.SILVER)
         tables["silver_master"] = self.write(folder, "silver_master", current, self.bucket_of(S.ENTITY_KEY))
         self.on_write("silver_master")
@@ -189,9 +199,9 @@ class StoredLake:
             if df is None:
                 fresh[name] = none.select(*columns)
                 continue
-            known = self.stored(name, [k for k in parts if not own or not k.startswith(own)])
-            part = self.write(folder, name, unknown_rows(with_digest(df.select(*columns)), known).select(*none.columns))
-            fresh[name] = self.spark.read.schema(none.schema).parquet(*part["parts"].values()).select(*columns)
+            known = self.stored(name, [k for k in parts if not own or not k.startswith(own)]).select(*columns)
+            part = self.write(folder, name, unknown_rows(with_digest(df.select(*columns)), with_digest(known)).select(*columns))
+            fresh[name] = self.spark.read.schema(none.select(*columns).schema).parquet(*part["parts"].values())
             tables[name] = {"schema": part["schema"], "parts": parts | {own + k: path for k, path in part["parts"].items()}}
             self.on_write(name)
 

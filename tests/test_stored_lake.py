@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import edge_fixture
 import pytest
+from pyspark.sql import functions as F
 from row_bags import bag
 
 from spanlake.plans.state import union_extracts
@@ -60,6 +61,12 @@ def test_a_stopped_refresh_changes_nothing(spark, scratch, later, table):
         assert StoredLake(spark, scratch).state["tables"]["report"] and contents(StoredLake(spark, scratch)) == known
 
 
+def test_tasks_of_a_join_hold_whole_buckets(spark, scratch):
+    lake = StoredLake(spark, scratch, buckets=4)
+    dealt = spark.range(1000).repartition(8, "id").select(F.spark_partition_id().alias("task"), lake.bucket_of("id").alias("bucket"))
+    assert dealt.distinct().count() == 8
+
+
 def test_refreshes_on_dirty_tables(spark, odd_dir):
     t = SourceTables(spark, odd_dir)
     rows = {(r.refresh, r.table_name): (r.rows, r.id_sum) for r in refreshes_with_a_failure(spark, odd_dir).collect()}
