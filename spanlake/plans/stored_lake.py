@@ -8,7 +8,8 @@ then publishes all of them in one step. If it stops anywhere before, readers kee
 :meth:`StoredLake.merge` starts from the stored lake. Digests of the stored input rows tell rows
 sent again; current versions lie in buckets of the person key, periods in buckets of their version's
 id. Only buckets that a later extract touches are read and written again; the new lake shares all
-other folders with the one before. Each bucket of periods also keeps what it adds to the monthly
+other folders with the one before. In these buckets, only new periods and those of versions that changed
+are shuffled to meet their current versions; tasks copy the others as they read them. Each bucket of periods also keeps what it adds to the monthly
 report, so the report is made from these sums, not from all periods.
 
 Buckets follow the hash by which Spark deals rows to the tasks of a join or window on the same column.
@@ -28,11 +29,12 @@ from pyspark.sql.types import StructType
 from spanlake import schema as S
 from spanlake.operators import versions as V
 from spanlake.operators.extracts import DIGEST, unknown_rows, with_digest
+from spanlake.operators.id_filter import with_possible
 from spanlake.operators.intervals import coverage_frame, month_spine
 from spanlake.operators.reports import bucket_month_sums, bucket_unit_spans, report_from_buckets
 from spanlake.plans import audits
 from spanlake.plans.state import union_extracts
-from spanlake.session import RunSettings, join_path, work_folder
+from spanlake.session import RunSettings, join_path, session_setting, work_folder
 from spanlake.sources import manifests
 from spanlake.sources.parquet import list_children
 from spanlake.sources.tables import SourceTables
@@ -43,6 +45,10 @@ SUMMARIES = {"month_sums": bucket_month_sums, "unit_spans": bucket_unit_spans}
 BUCKET = "_bucket"
 # Every refresh writes whole tables anew, so their size counts more than the time to pack them.
 COMPRESSION = "zstd"
+# Merges add small files to the buckets. Beyond so many a bucket, a merge deals all rows anew.
+FILES_PER_BUCKET = 1000
+# A task writes up to so many buckets side by side; only rows of further ones are sorted first.
+OPEN_BUCKETS = 32
 SETTINGS = RunSettings()
 
 Listener = Callable[[str], None]
@@ -106,8 +112,9 @@ class StoredLake:
         path = join_path(folder, "periods")
         rows = classified.withColumn(BUCKET, self.period_bucket())
         side = F.when(F.col("_quarantine_reason").isNull(), S.SILVER).otherwise(S.QUARANTINE)
-        rows.withColumns({"layer": side, "_side": side}).write.partitionBy("_side", BUCKET).parquet(
-            path, compression=COMPRESSION)
+        with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_BUCKETS):
+            rows.withColumns({"layer": side, "_side": side}).write.partitionBy("_side", BUCKET).parquet(
+                path, compression=COMPRESSION)
         schema = classified.withColumn("layer", side).schema.json()
         written = {name: {b.partition("=")[2]: join_path(path, f"_side={label}", b)
                           for b in list_children(self.spark, join_path(path, f"_side={label}")) if b.startswith(BUCKET)}
@@ -224,8 +231,10 @@ class StoredLake:
         changed = both.groupBy(S.ID, S.OWNER, S.ENTITY_KEY).agg(F.sum("_n").alias("_n")).where("_n != 0").select(S.ID)
         parents = fresh["bronze_detail"].where(F.col(S.PARENT_ID).isNotNull()).select(F.col(S.PARENT_ID).alias(S.ID))
         ids_path = join_path(folder, "changed_ids")
-        changed.unionByName(parents).distinct().write.parquet(ids_path)
-        ids = self.spark.read.schema(changed.schema).parquet(ids_path)
+        ids = changed.withColumn("_changed", F.lit(True)).unionByName(parents.withColumn("_changed", F.lit(False))).groupBy(
+            S.ID).agg(F.bool_or("_changed").alias("_changed"))
+        ids.write.parquet(ids_path)
+        ids = self.spark.read.schema(ids.schema).parquet(ids_path)
         touched = [r[0] for r in ids.select(self.bucket_of(S.ID).alias("b")).unionByName(
             fresh["bronze_detail"].select(self.period_bucket().alias("b"))).distinct().collect()]
 
@@ -233,11 +242,16 @@ class StoredLake:
         links = ids.select(F.col(S.ID).alias("_id")).join(
             V.gathered_parents(masters, carry=[S.ENTITY_KEY]).withColumnRenamed(V.PARENTS, "_now"), F.col("_id") == F.col("_cur_id"), "left")
         rows = self.stored("silver_detail", touched).unionByName(self.stored("quarantine", touched)).drop("layer")
-        new = V.with_clean_values(fresh["bronze_detail"], self.settings.reporting_year)
+        has_parent = F.col(S.PARENT_ID).isNotNull()
+        if len(rows.inputFiles()) > FILES_PER_BUCKET * len(touched):
+            rows = rows.withColumn("_relink", has_parent)
+        else:
+            rows = with_possible(rows, S.PARENT_ID, ids.where("_changed"), S.ID, "_relink")
+        new = V.with_clean_values(fresh["bronze_detail"], self.settings.reporting_year).withColumn("_relink", has_parent)
         rows = rows.unionByName(new, allowMissingColumns=True)
-        linked = rows.where(F.col(S.PARENT_ID).isNotNull()).join(links, F.col(S.PARENT_ID) == F.col("_id"), "left")
+        linked = rows.where("_relink").join(links, F.col(S.PARENT_ID) == F.col("_id"), "left")
         linked = linked.withColumn(V.PARENTS, F.when(F.col("_id").isNotNull(), F.col("_now")).otherwise(F.col(V.PARENTS)))
-        rows = linked.select(*rows.columns).unionByName(rows.where(F.col(S.PARENT_ID).isNull()))
+        rows = linked.select(*rows.columns).unionByName(rows.where("NOT _relink")).drop("_relink")
         reason = V.rejection_reason(F.col(V.PARENTS).isNotNull(), V.owned_by_parent())
         self.write_periods(folder, rows.withColumn("_quarantine_reason", reason), tables)
         self.finish(folder, tables, report=True, batch=batch)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from row_bags import bag
 
+from spanlake.operators.id_filter import with_possible
+from spanlake.plans import stored_lake
 from spanlake.plans.state import union_extracts
 from spanlake.plans.stored_lake import TABLES, Stopped, StoredLake, lake_before_and_after, refreshes_with_a_failure
 from spanlake.sources.tables import SourceTables
@@ -67,6 +69,35 @@ def test_tasks_of_a_join_hold_whole_buckets(spark, scratch):
     assert dealt.distinct().count() == 8
 
 
+def test_few_rows_pass_besides_those_of_the_ids(spark):
+    rows = spark.range(50_000).select(F.when(F.col("id") > 0, F.col("id")).alias("parent"))
+    found = with_possible(rows, "parent", spark.range(1, 50_000, 10), "id", "possible")
+    counts = {(r.wanted, r.possible): r["count"] for r in found.groupBy(
+        F.coalesce(F.col("parent") % 10 == 1, F.lit(False)).alias("wanted"), "possible").count().collect()}
+    assert counts[True, True] == 5_000 and (True, False) not in counts
+    assert counts[False, False] > 44_000 and found.where("parent IS NULL AND NOT possible").count() == 1
+
+
+def test_a_merge_shuffles_only_periods_of_changed_versions(spark, scratch, later, monkeypatch):
+    lake, plans = StoredLake(spark, scratch, buckets=2), []
+    lake.rebuild(*edge_fixture.frames(spark))
+    monkeypatch.setattr(stored_lake, "with_possible", lambda rows, *a: plans.append(with_possible(rows, *a)) or plans[-1])
+    lake.merge(*later)
+    relinked = plans[0].groupBy("_relink").count().collect()
+    assert {r["_relink"] for r in relinked} == {True, False}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_merge_into_many_small_files_deals_all_rows_anew(spark, scratch, later, monkeypatch):
+    first = edge_fixture.frames(spark)
+    lake, full = StoredLake(spark, f"{scratch}/merged", buckets=2), StoredLake(spark, f"{scratch}/full", buckets=2)
+    lake.rebuild(*first)
+    monkeypatch.setattr(stored_lake, "FILES_PER_BUCKET", 0)
+    lake.merge(*later)
+    full.rebuild(union_extracts(first[0], later[0]), union_extracts(first[1], later[1]))
+    assert contents(lake) == contents(full)
+
+
 def test_refreshes_on_dirty_tables(spark, odd_dir):
     t = SourceTables(spark, odd_dir)
     rows = {(r.refresh, r.table_name): (r.rows, r.id_sum) for r in refreshes_with_a_failure(spark, odd_dir).collect()}
