@@ -142,6 +142,7 @@ def link_to_current(
     id_col: str = S.ID,
     owner: str = S.OWNER,
     carry: Sequence[str] = (),
+    may_match: str | None = None,
 ) -> DataFrame:
     """Adds ``_is_current`` and ``_owner_matches`` to every child, one output row per input row.
 
@@ -153,20 +154,23 @@ def link_to_current(
     Current versions are gathered by id first (rarely more than one), so the children meet them in
     one join keyed on the parent id. Children with a NULL parent id cannot match and bypass it, so
     however many there are they never pile up in the one partition a NULL join key hashes to.
+    ``may_match`` names a boolean column of the children that is false where the parent id is NULL or
+    surely of no current version; all these bypass the join, and the column is dropped.
     """
     parents = gathered_parents(current, id_col=id_col, owner=owner, carry=carry)
-    linked = children.where(F.col(parent_id).isNotNull()).join(parents, F.col(parent_id) == F.col("_cur_id"), "left")
+    joins = F.col(may_match) if may_match else F.col(parent_id).isNotNull()
+    linked = children.where(joins).join(parents, F.col(parent_id) == F.col("_cur_id"), "left")
     linked = linked.withColumns(
         {
             "_is_current": F.col("_cur_id").isNotNull(),
             "_owner_matches": owned_by_parent(owner),
         }
     ).drop("_cur_id")
-    unlinked = children.where(F.col(parent_id).isNull()).withColumns(
+    unlinked = children.where(~joins).withColumns(
         {PARENTS: F.lit(None).cast(parents.schema[PARENTS].dataType), "_is_current": F.lit(False),
          "_owner_matches": F.lit(False)}
     )
-    both = linked.unionByName(unlinked)
+    both = linked.unionByName(unlinked).drop(*([may_match] if may_match else []))
     return both if carry else both.drop(PARENTS)
 
 
@@ -235,18 +239,19 @@ def classify_children(
     reporting_year: int,
     *,
     carry: Sequence[str] = (),
+    may_match: str | None = None,
     **roles: str,
 ) -> DataFrame:
     """Every child with cleaned values, the four flags and ``_quarantine_reason``.
 
     The reason is the first that applies: ``MASTER_NOT_CURRENT`` (NULL or superseded or
     missing parent), ``NLD_ID_MISMATCH`` (owner differs from the current version's),
-    ``INVALID_VALUE`` (a flag is false or NULL). Valid children have no reason. ``carry``: see
-    :func:`link_to_current`.
+    ``INVALID_VALUE`` (a flag is false or NULL). Valid children have no reason. ``carry`` and
+    ``may_match``: see :func:`link_to_current`.
     """
     link_roles = {k: v for k, v in roles.items() if k in ("parent_id", "id_col", "owner")}
     value_roles = {k: v for k, v in roles.items() if k in ("start", "end", "amount")}
-    linked = link_to_current(children, current, carry=carry, **link_roles)
+    linked = link_to_current(children, current, carry=carry, may_match=may_match, **link_roles)
     cleaned = with_clean_values(linked, reporting_year, **value_roles)
     reason = rejection_reason(F.col("_is_current"), F.col("_owner_matches"))
     return cleaned.withColumn("_quarantine_reason", reason).drop("_is_current", "_owner_matches")

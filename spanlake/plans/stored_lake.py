@@ -12,6 +12,8 @@ other folders with the one before. In these buckets, only new periods and those
 are shuffled to meet their current versions; tasks copy the others as they read them. Each bucket of periods also keeps what it adds to the monthly
 report, so the report is made from these sums, not from all periods.
 
+A rebuild shuffles only periods that may belong to a current version, most versions being superseded.
+
 Buckets follow the hash by which Spark deals rows to the tasks of a join or window on the same column.
 A task then holds few buckets and writes them as they are, without another shuffle of whole rows.
 """
@@ -179,7 +181,12 @@ class StoredLake:
         self.on_write("silver_master")
         stored = self.spark.read.schema(current.schema).parquet(*tables["silver_master"]["parts"].values()) \
             if tables["silver_master"]["parts"] else current
-        classified = V.classify_children(periods, stored, self.settings.reporting_year, carry=[S.ENTITY_KEY])
+        may_match = None
+        if periods.schema[S.PARENT_ID].dataType == stored.schema[S.ID].dataType:  # Equal ids of other types hash differently.
+            may_match = "_may_match"
+            periods = with_possible(periods, S.PARENT_ID, stored, S.ID, may_match)
+        classified = V.classify_children(
+            periods, stored, self.settings.reporting_year, carry=[S.ENTITY_KEY], may_match=may_match)
         self.write_periods(folder, classified, tables)
         self.finish(folder, tables, report)
 

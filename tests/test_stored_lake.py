@@ -88,6 +88,21 @@ def test_a_merge_shuffles_only_periods_of_changed_versions(spark, scratch, later
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_a_rebuild_shuffles_only_periods_that_may_be_current(spark, scratch, monkeypatch):
+    # Made up: 500 versions of one person, each with a period; and a period without a version.
+    versions = spark.createDataFrame([(n, 101, "A", f"2024-05-01 08:{n // 60:02d}:{n % 60:02d}") for n in range(500)], edge_fixture.VERSION_SCHEMA)
+    periods = spark.createDataFrame([(n, n if n < 500 else None, 101, "202401", "202402", "U1", "7") for n in range(501)], edge_fixture.PERIOD_SCHEMA)
+    joined = []
+    monkeypatch.setattr(stored_lake, "with_possible", lambda *a: joined.append(with_possible(*a)) or joined[-1])
+    lake = StoredLake(spark, scratch, buckets=2)
+    lake.rebuild(versions, periods)
+    assert 1 <= joined[0].where("_may_match").count() < 10
+    assert [r.id for r in lake.read("silver_detail").collect()] == [499]
+    rejected = lake.read("quarantine")
+    assert rejected.count() == 500 and rejected.where("_quarantine_reason = 'MASTER_NOT_CURRENT'").count() == 500
+    assert "_may_match" not in rejected.columns
+
+
 def test_a_merge_into_many_small_files_deals_all_rows_anew(spark, scratch, later, monkeypatch):
     first = edge_fixture.frames(spark)
     lake, full = StoredLake(spark, f"{scratch}/merged", buckets=2), StoredLake(spark, f"{scratch}/full", buckets=2)
